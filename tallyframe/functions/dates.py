@@ -26,8 +26,11 @@ def _col(c: Column | str) -> Column:
 
 def weekday_label(day: Column | str) -> Column:
     """``MON`` .. ``SUN`` for a date, ``''`` when the date is NULL."""
+    d = _col(day)
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
-    return F.coalesce(F.element_at(labels, F.weekday(_col(day)) + 1), F.lit(""))
+    # The NULL case is decided before indexing: element_at on a literal array with a NULL
+    # index does not reliably give NULL.
+    return F.when(d.isNull(), F.lit("")).otherwise(F.element_at(labels, F.weekday(d) + 1))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregates import distinct_rows
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 TOP_PAID_K = 3
@@ -78,3 +79,32 @@ def top_paid_employees_job(spark: SparkSession, root: str) -> DataFrame:
 def employees_sorted_within_dept(spark: SparkSession, root: str) -> DataFrame:
     """Records laid out by department, each ordered by salary descending, for sort-merge consumers."""
     return by_department(_employees(spark, root))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_DISTINCT = "records AS (SELECT DISTINCT emp_id, dept_id, salary, emp_info FROM employees)"
+
+DISTINCT_EMPLOYEE_RECORDS_SQL = f"WITH {_DISTINCT} SELECT * FROM records"
+
+DEPARTMENT_SALARY_STATS_SQL = f"""
+WITH {_DISTINCT}
+SELECT dept_id, count(*)::BIGINT AS employees, count(salary)::BIGINT AS paid,
+       avg(salary) AS mean_salary, max(salary) AS max_salary
+FROM records GROUP BY dept_id
+"""
+
+TOP_PAID_PER_DEPARTMENT_SQL = f"""
+WITH {_DISTINCT},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY dept_id ORDER BY salary DESC, emp_id, emp_info) AS rank
+    FROM records WHERE salary IS NOT NULL)
+SELECT dept_id, rank::INTEGER AS rank, emp_id, salary, emp_info FROM ranked WHERE rank <= 3
+"""
+
+TOP_PAID_EMPLOYEES_JOB_SQL = f"""
+WITH {_DISTINCT}
+SELECT * FROM records WHERE salary IS NOT NULL ORDER BY salary DESC, emp_id, dept_id, emp_info LIMIT 3
+"""
+
+EMPLOYEES_SORTED_WITHIN_DEPT_SQL = "SELECT emp_id, dept_id, salary, emp_info FROM employees"

@@ -48,6 +48,7 @@ from tallyframe.operators.ranking import top_k
 from tallyframe.operators.relational import join_dimension, lookup
 from tallyframe.operators.tags import has_tag
 from tallyframe.operators.validation import line_context, require
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import lines_of_files, route_by_name
 
@@ -457,3 +458,122 @@ def sparse_matrix_multiply_from_files_job(spark: SparkSession, root: str) -> Dat
 def top_fantasy_movies_from_files_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten best Fantasy films of the landed film and rating files."""
     return top_fantasy_from_lines(landed_lines(spark, root))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_LINES = f"lines AS (SELECT path, {_d.file_name()} AS fname, line_no, line FROM landed_lines)"
+_COLON = _d.fields("line", "::")
+_MOVIE_OK = f"len({_COLON}) >= 2"
+_RATING_OK = f"(len({_COLON}) >= 2 AND {_d.is_decimal(_COLON + '[3]')})"
+_P = _d.stripped_tokens("line", "|")
+_PRODUCT_OK = (
+    f"(len({_P}) >= 3 AND {_d.integer_or_null(_P + '[1]', 'BIGINT')} IS NOT NULL "
+    f"AND {_d.integer_or_null(_P + '[2]')} IS NOT NULL)"
+)
+_T = _d.tokens("line", "|")
+_EMPLOYEE_OK = (
+    f"(len({_T}) >= 4 AND {_d.integer_or_null(_T + '[1]', 'BIGINT')} IS NOT NULL "
+    f"AND {_d.integer_or_null(_T + '[3]')} IS NOT NULL)"
+)
+_C = _d.stripped_tokens("line", ",")
+_TRIP_OK = f"(len({_C}) >= 4 AND {_d.integer_or_null(_C + '[3]')} IS NOT NULL AND {_d.integer_or_null(_C + '[4]')} IS NOT NULL)"
+_M = _d.fields("line", ",")
+_MATRIX_OK = (
+    f"(len({_M}) >= 4 AND {_d.integer_or_null(_M + '[2]')} IS NOT NULL "
+    f"AND {_d.integer_or_null(_M + '[3]')} IS NOT NULL AND {_d.integer_or_null(_M + '[4]')} IS NOT NULL)"
+)
+_CATEGORY_OK = f"len({_T}) >= 2"
+
+ROUTE_LANDED_FILES_SQL = f"""
+WITH {_LINES}
+SELECT CASE WHEN contains(fname, 'relation_a') THEN 'a' ELSE 'b' END AS side, path, line_no, line AS value
+FROM lines WHERE fname IN ('relation_a', 'relation_b')
+"""
+
+DROP_SHORT_LINES_SQL = f"""
+WITH {_LINES}
+SELECT path, line_no, line AS value FROM lines WHERE fname IN ('movies.dat', 'ratings.dat') AND {_MOVIE_OK}
+"""
+
+UNION_LANDED_INPUTS_SQL = f"""
+WITH {_LINES}
+SELECT path, line_no, line AS value FROM lines WHERE fname = 'matrix_a.csv'
+UNION ALL
+SELECT path, line_no, line AS value FROM lines WHERE fname = 'matrix_b.csv'
+"""
+
+LANDED_LINE_REJECTS_SQL = f"""
+WITH {_LINES},
+judged AS (
+    SELECT *, CASE fname
+        WHEN 'movies.dat' THEN {_MOVIE_OK}
+        WHEN 'ratings.dat' THEN {_RATING_OK}
+        WHEN 'relation_a' THEN {_PRODUCT_OK}
+        WHEN 'relation_b' THEN {_CATEGORY_OK}
+        WHEN 'employees.txt' THEN {_EMPLOYEE_OK}
+        WHEN 'trips.csv' THEN {_TRIP_OK}
+        WHEN 'matrix_a.csv' THEN {_MATRIX_OK}
+        WHEN 'matrix_b.csv' THEN {_MATRIX_OK}
+    END AS ok
+    FROM lines)
+SELECT fname AS kind, path, line_no, line AS value FROM judged WHERE ok IS NOT TRUE AND fname IN
+    ('movies.dat', 'ratings.dat', 'relation_a', 'relation_b', 'employees.txt', 'trips.csv', 'matrix_a.csv', 'matrix_b.csv')
+"""
+
+PARSE_MOVIE_LINES_SQL = f"""
+WITH {_LINES}, f AS (SELECT path, line_no, {_COLON} AS f FROM lines WHERE fname = 'movies.dat')
+SELECT path, line_no, {_d.java_trim('f[1]')} AS movie_id, f[2] AS title, {_d.java_trim('f[3]')} AS genres
+FROM f WHERE len(f) >= 2
+"""
+
+PARSE_RATING_LINES_SQL = f"""
+WITH {_LINES}, f AS (SELECT path, line_no, {_COLON} AS f FROM lines WHERE fname = 'ratings.dat'),
+s AS (SELECT *, {_d.integer_or_null('f[4]', 'BIGINT')} AS secs FROM f
+      WHERE len(f) >= 2 AND {_d.is_decimal('f[3]')})
+SELECT path, line_no, f[1] AS user_id, f[2] AS movie_id, CAST(f[3] AS DOUBLE) AS rating,
+       CASE WHEN abs(secs) <= 253402300799 THEN to_timestamp(secs) END AS rated_at
+FROM s
+"""
+
+PARSE_PRODUCT_LINES_SQL = f"""
+WITH {_LINES}, p AS (SELECT path, line_no, line, {_P} AS p FROM lines WHERE fname = 'relation_a')
+SELECT path, line_no, CAST(p[1] AS BIGINT) AS product_id, CAST(p[2] AS INTEGER) AS price, p[3] AS code
+FROM p WHERE {_PRODUCT_OK}
+"""
+
+PARSE_EMPLOYEE_LINES_SQL = f"""
+WITH {_LINES}, p AS (SELECT path, line_no, line, {_T} AS p FROM lines WHERE fname = 'employees.txt')
+SELECT path, line_no, CAST(p[1] AS BIGINT) AS emp_id, p[2] AS dept_id, CAST(p[3] AS INTEGER) AS salary,
+       p[4] AS emp_info
+FROM p WHERE {_EMPLOYEE_OK}
+"""
+
+PARSE_TRIP_LINES_SQL = f"""
+WITH {_LINES}, p AS (SELECT path, line_no, line, {_C} AS p FROM lines WHERE fname = 'trips.csv')
+SELECT path, line_no, p[1] AS base, p[2] AS trip_date, CAST(p[3] AS INTEGER) AS vehicles,
+       CAST(p[4] AS INTEGER) AS trips
+FROM p WHERE {_TRIP_OK}
+"""
+
+PARSE_MATRIX_LINES_SQL = f"""
+WITH {_LINES}, p AS (SELECT path, line_no, line, {_M} AS p FROM lines WHERE fname IN ('matrix_a.csv', 'matrix_b.csv'))
+SELECT path, line_no, p[1] AS matrix, CAST(p[2] AS INTEGER) AS row_idx, CAST(p[3] AS INTEGER) AS col_idx,
+       CAST(p[4] AS INTEGER) AS value
+FROM p WHERE {_MATRIX_OK}
+"""
+
+TOP_FANTASY_MOVIES_FROM_FILES_JOB_SQL = f"""
+WITH {_LINES},
+films AS (
+    SELECT DISTINCT {_d.java_trim('f[1]')} AS movie_id, f[2] AS title
+    FROM (SELECT {_COLON} AS f FROM lines WHERE contains(fname, 'movies.dat'))
+    WHERE len(f) >= 2 AND list_contains({_d.tokens(_d.java_trim('f[3]'), '|')}, 'Fantasy')),
+rated AS (
+    SELECT f[2] AS movie_id, CAST(f[3] AS DOUBLE) AS rating
+    FROM (SELECT {_COLON} AS f FROM lines WHERE contains(fname, 'ratings.dat')) WHERE len(f) >= 2),
+means AS (
+    SELECT movie_id, title, sum(rating) / count(*) AS average
+    FROM rated JOIN films USING (movie_id) GROUP BY movie_id, title HAVING sum(rating) <> 0)
+SELECT movie_id, title, average FROM means ORDER BY average DESC, movie_id LIMIT 10
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.matrix import matrix_cells, sparse_product, transpose
 from tallyframe.operators.ranking import top_k
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 LEFT = "matrix_a"
@@ -50,3 +51,24 @@ def sparse_matrix_multiply_job(spark: SparkSession, root: str) -> DataFrame:
 def sparse_matrix_product_ranked_cells(spark: SparkSession, root: str) -> DataFrame:
     """The twenty largest cells of the left-by-right product."""
     return largest_cells(_entries(spark, root))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+MATRIX_TRANSPOSE_SQL = """
+SELECT col_idx AS row_idx, row_idx AS col_idx, value FROM matrix_entries WHERE matrix = 'matrix_a'
+"""
+
+_PRODUCT = """product AS (
+    SELECT a.row_idx, b.col_idx, sum(a.value::BIGINT * b.value::BIGINT)::BIGINT AS value
+    FROM (SELECT * FROM matrix_entries WHERE matrix = 'matrix_a') a
+    JOIN (SELECT * FROM matrix_entries WHERE matrix = 'matrix_b') b ON a.col_idx = b.row_idx
+    GROUP BY a.row_idx, b.col_idx)"""
+
+SPARSE_MATRIX_MULTIPLY_JOB_SQL = f"WITH {_PRODUCT} SELECT row_idx, col_idx, value FROM product"
+
+SPARSE_MATRIX_PRODUCT_RANKED_CELLS_SQL = f"""
+WITH {_PRODUCT},
+ranked AS (SELECT *, row_number() OVER (ORDER BY value DESC, row_idx, col_idx) AS rank FROM product)
+SELECT rank::INTEGER AS rank, row_idx, col_idx, value FROM ranked WHERE rank <= 20
+"""

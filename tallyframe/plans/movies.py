@@ -17,6 +17,7 @@ from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
 from tallyframe.operators.relational import join_dimension
 from tallyframe.operators.sketches import approx_distinct, approx_median
 from tallyframe.operators.tags import explode_tags, has_tag, tag_count
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 FANTASY = "Fantasy"
@@ -280,3 +281,115 @@ def genre_count_job(spark: SparkSession, root: str) -> DataFrame:
 def genre_count_untrimmed_job(spark: SparkSession, root: str) -> DataFrame:
     """Films per genre token exactly as stored (surrounding spaces kept)."""
     return genre_counts(_movies(spark, root), trim=False)
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_FILM_GENRES = f"""film_genres AS (
+    SELECT DISTINCT movie_id, genre
+    FROM (SELECT movie_id, unnest({_d.stripped_tokens('genres', '|')}) AS genre
+          FROM (SELECT DISTINCT movie_id, genres FROM movies)))"""
+_TITLES = "titles AS (SELECT DISTINCT movie_id, title FROM movies)"
+_TOTALS = """totals AS (
+    SELECT movie_id, sum(rating) AS total, count(*) AS n
+    FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id HAVING sum(rating) <> 0)"""
+_MEANS = f"""{_TITLES}, {_TOTALS},
+means AS (SELECT movie_id, title, n, total / n AS average FROM titles JOIN totals USING (movie_id))"""
+_FANTASY = f"list_contains({_d.tokens(_d.java_trim('genres'), '|')}, 'Fantasy')"
+
+GENRE_MEAN_RATINGS_SQL = f"""
+WITH {_FILM_GENRES}
+SELECT genre, count(*)::BIGINT AS n, sum(rating) / count(*) AS average
+FROM ratings JOIN film_genres USING (movie_id)
+WHERE rating IS NOT NULL
+GROUP BY genre
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH {_FILM_GENRES}, {_MEANS},
+ranked AS (
+    SELECT genre, movie_id, title, average,
+           row_number() OVER (PARTITION BY genre ORDER BY average DESC, movie_id) AS rank
+    FROM means JOIN film_genres USING (movie_id))
+SELECT genre, rank::INTEGER AS rank, movie_id, title, average FROM ranked WHERE rank <= 5
+"""
+
+MOST_RATED_MOVIES_SQL = f"""
+WITH {_TITLES},
+counts AS (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id),
+top AS (SELECT movie_id, n, row_number() OVER (ORDER BY n DESC, movie_id) AS rank FROM counts)
+SELECT rank::INTEGER AS rank, movie_id, title, n::BIGINT AS n
+FROM top LEFT JOIN titles USING (movie_id)
+WHERE rank <= 10
+"""
+
+MOST_ACTIVE_RATERS_SQL = """
+WITH per_user AS (
+    SELECT user_id, count(*) AS n, count(DISTINCT movie_id) AS films FROM ratings GROUP BY user_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY n DESC, user_id) AS rank FROM per_user)
+SELECT rank::INTEGER AS rank, user_id, n::BIGINT AS n, films::BIGINT AS films FROM ranked WHERE rank <= 10
+"""
+
+RATING_WEEKDAY_COUNTS_SQL = f"""
+SELECT {_d.WEEKDAY_LIST}[((epoch_us(rated_at) // 86400000000 + 3) % 7) + 1] AS weekday,
+       count(*)::BIGINT AS n, count(rating)::BIGINT AS rated, avg(rating) AS average
+FROM ratings GROUP BY 1
+"""
+
+UNKNOWN_MOVIE_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM ratings r
+WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = r.movie_id)
+"""
+
+REPEATED_RATING_ROWS_SQL = """
+SELECT user_id, movie_id, rating, rated_at, count(*)::BIGINT AS copies
+FROM ratings GROUP BY user_id, movie_id, rating, rated_at HAVING count(*) > 1
+"""
+
+DISTINCT_RATERS_PER_MOVIE_SQL = """
+SELECT movie_id, count(DISTINCT user_id)::BIGINT AS raters, count(*)::BIGINT AS n FROM ratings GROUP BY movie_id
+"""
+
+EXPLODE_GENRES_SQL = f"""
+SELECT movie_id, unnest(generate_series(1, len(tags)))::INTEGER AS pos, unnest(tags) AS genre
+FROM (SELECT movie_id, {_d.stripped_tokens('genres', '|')} AS tags FROM movies)
+"""
+
+MOVIES_WITH_GENRE_SQL = f"SELECT movie_id, title, genres FROM movies WHERE {_FANTASY}"
+
+MOVIE_RATING_TOTALS_SQL = f"WITH {_TOTALS} SELECT movie_id, total, n::BIGINT AS n FROM totals"
+
+MOVIE_MEAN_RATINGS_SQL = f"WITH {_MEANS} SELECT movie_id, title, n::BIGINT AS n, average FROM means"
+
+FANTASY_MOVIE_MEANS_SQL = f"""
+WITH {_MEANS}
+SELECT movie_id, title, average FROM means
+WHERE movie_id IN (SELECT movie_id FROM movies WHERE {_FANTASY})
+"""
+
+RATINGS_OF_FANTASY_MOVIES_SQL = f"""
+SELECT r.user_id, r.movie_id, f.title, r.rating, r.rated_at
+FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies WHERE {_FANTASY}) f USING (movie_id)
+"""
+
+RATINGS_CLUSTERED_BY_MOVIE_SQL = "SELECT user_id, movie_id, rating, rated_at FROM ratings"
+
+TOP_FANTASY_MOVIES_JOB_SQL = f"""
+{FANTASY_MOVIE_MEANS_SQL.strip()}
+ORDER BY average DESC, movie_id LIMIT 10
+"""
+
+GENRE_COUNT_JOB_SQL = f"""
+SELECT genre, count(*)::BIGINT AS n
+FROM (SELECT unnest({_d.stripped_tokens('genres', '|')}) AS genre FROM movies) GROUP BY genre
+"""
+
+GENRE_COUNT_UNTRIMMED_JOB_SQL = f"""
+SELECT genre, count(*)::BIGINT AS n
+FROM (SELECT unnest({_d.tokens('genres', '|')}) AS genre FROM movies) GROUP BY genre
+"""
+
+STREAMING_MOVIE_RATING_MEANS_SQL = """
+SELECT movie_id, count(*)::BIGINT AS n, sum(rating) / count(*) AS average
+FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
+"""

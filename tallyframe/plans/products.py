@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import java_strip
 from tallyframe.operators.relational import all_join_kinds, join_dimension, lookup
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 
@@ -81,3 +82,40 @@ def product_category_merge_job(spark: SparkSession, root: str) -> DataFrame:
 def product_category_joins_job(spark: SparkSession, root: str) -> DataFrame:
     """Inner, left, right and full joins of products with categories on the stored code."""
     return joins(_products(spark, root), _categories(spark, root))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_LOOKUP = f"""best AS (
+    SELECT {_d.java_trim('code')} AS code, max({_d.java_trim('description')}) AS description
+    FROM categories WHERE code IS NOT NULL AND description IS NOT NULL GROUP BY 1),
+described AS (
+    SELECT p.product_id, p.price, coalesce(b.description, '') AS description
+    FROM products p LEFT JOIN best b ON {_d.java_trim('p.code')} = b.code)"""
+
+PRODUCT_CATEGORY_LOOKUP_JOB_SQL = f"WITH {_LOOKUP} SELECT product_id, price, description FROM described"
+
+CATEGORY_PRODUCT_STATS_SQL = f"""
+WITH {_LOOKUP}
+SELECT description, count(*)::BIGINT AS products, count(price)::BIGINT AS priced, avg(price) AS mean_price
+FROM described GROUP BY description
+"""
+
+PRODUCT_CATEGORY_MERGE_JOB_SQL = f"""
+SELECT {_d.java_trim('p.code')} AS code, p.product_id, p.price, {_d.java_trim('c.description')} AS description
+FROM products p JOIN categories c ON {_d.java_trim('p.code')} = {_d.java_trim('c.code')}
+"""
+
+PRODUCT_CATEGORY_JOINS_JOB_SQL = """
+SELECT 'inner' AS join_type, p.code, p.product_id, p.price, c.description
+FROM products p JOIN categories c ON p.code = c.code
+UNION ALL
+SELECT 'left', p.code, p.product_id, p.price, c.description
+FROM products p LEFT JOIN categories c ON p.code = c.code
+UNION ALL
+SELECT 'right', coalesce(p.code, c.code), p.product_id, p.price, c.description
+FROM products p RIGHT JOIN categories c ON p.code = c.code
+UNION ALL
+SELECT 'full', CASE WHEN p.product_id IS NULL THEN c.code ELSE p.code END, p.product_id, p.price, c.description
+FROM products p FULL JOIN categories c ON p.code = c.code
+"""

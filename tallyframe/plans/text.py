@@ -13,6 +13,7 @@ from tallyframe.operators.ranking import top_k
 from tallyframe.operators.sketches import approx_heavy_hitters
 from tallyframe.operators.words import explode_words as explode_line_words
 from tallyframe.operators.words import word_count
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 TOP_WORDS_K = 20
@@ -59,3 +60,24 @@ def document_word_counts(spark: SparkSession, root: str) -> DataFrame:
 def explode_words(spark: SparkSession, root: str) -> DataFrame:
     """One row per word occurrence of each line, numbered from 1 within its line."""
     return explode_line_words(_lines(spark, root), "line", keep=["doc", "line_no"], pos="pos")
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_WORDS = f"words AS (SELECT doc, unnest({_d.words('line')}) AS word FROM text_lines)"
+
+WORD_COUNT_JOB_SQL = f"WITH {_WORDS} SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word"
+
+TOP_WORDS_SQL = f"""
+WITH {_WORDS},
+counts AS (SELECT word, count(*) AS n FROM words GROUP BY word),
+ranked AS (SELECT *, row_number() OVER (ORDER BY n DESC, word) AS rank FROM counts)
+SELECT rank::INTEGER AS rank, word, n::BIGINT AS n FROM ranked WHERE rank <= 20
+"""
+
+DOCUMENT_WORD_COUNTS_SQL = f"WITH {_WORDS} SELECT doc, word, count(*)::BIGINT AS n FROM words GROUP BY doc, word"
+
+EXPLODE_WORDS_SQL = f"""
+SELECT doc, line_no, unnest(generate_series(1, len(ws)))::INTEGER AS pos, unnest(ws) AS word
+FROM (SELECT doc, line_no, {_d.words('line')} AS ws FROM text_lines)
+"""

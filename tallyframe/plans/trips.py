@@ -19,6 +19,7 @@ from tallyframe.functions.dates import lenient_date, strict_date, weekday_label
 from tallyframe.functions.text import java_strip
 from tallyframe.operators.aggregates import measure_totals
 from tallyframe.operators.validation import require
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 TOTAL_COLUMNS = ["base", "weekday", "trips", "vehicles"]
@@ -115,3 +116,56 @@ def weekday_trip_totals_job(spark: SparkSession, root: str) -> DataFrame:
 def weekday_trip_totals_lenient_job(spark: SparkSession, root: str) -> DataFrame:
     """Lenient weekday totals per untrimmed base; unreadable dates group under ''."""
     return weekday_totals(lenient_weekdays(_trips(spark, root)))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_STRICT = f"""pieces AS (
+    SELECT *, {_d.tokens(_d.java_trim('trip_date'), '/')} AS toks FROM trips),
+parts AS (
+    SELECT *, {_d.integer_or_null(_d.java_trim('toks[1]'))} AS m, {_d.integer_or_null(_d.java_trim('toks[2]'))} AS d,
+           {_d.integer_or_null(_d.java_trim('toks[3]'))} AS y
+    FROM pieces),
+candidates AS (
+    SELECT *, CASE WHEN m BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31 THEN {_d.rolled_date('m', 'd', 'y')} END AS cand
+    FROM parts),
+strict AS (
+    SELECT *, CASE WHEN month(cand) = m AND day(cand) = d THEN cand END AS trip_day FROM candidates)"""
+
+_LENIENT = f"""parts AS (
+    SELECT *, regexp_matches(trip_date, '^[0-9]+/[0-9]+/[0-9]+') AS ok,
+           try_cast(regexp_extract(trip_date, '^([0-9]+)/([0-9]+)/([0-9]+)', 1) AS INTEGER) AS m,
+           try_cast(regexp_extract(trip_date, '^([0-9]+)/([0-9]+)/([0-9]+)', 2) AS INTEGER) AS d,
+           try_cast(regexp_extract(trip_date, '^([0-9]+)/([0-9]+)/([0-9]+)', 3) AS INTEGER) AS y
+    FROM trips),
+lenient AS (
+    SELECT *, CASE WHEN ok THEN {_d.rolled_date('m', 'd', 'y')} END AS trip_day FROM parts)"""
+
+TRIP_WEEKDAYS_STRICT_SQL = f"""
+WITH {_STRICT}
+SELECT {_d.java_trim('base')} AS base, trip_day, {_d.weekday('trip_day')} AS weekday, vehicles, trips, reported_at
+FROM strict WHERE trip_day IS NOT NULL
+"""
+
+TRIP_DATE_REJECTS_SQL = f"""
+WITH {_STRICT}
+SELECT base, trip_date, vehicles, trips, reported_at FROM strict WHERE trip_day IS NULL
+"""
+
+TRIP_DATES_LENIENT_SQL = f"""
+WITH {_LENIENT}
+SELECT base, trip_date, trip_day, {_d.weekday('trip_day')} AS weekday, vehicles, trips FROM lenient
+"""
+
+WEEKDAY_TRIP_TOTALS_VALIDATED_SQL = f"""
+WITH {_STRICT}
+SELECT {_d.java_trim('base')} AS base, {_d.weekday('trip_day')} AS weekday,
+       sum(trips)::BIGINT AS trips, sum(vehicles)::BIGINT AS vehicles
+FROM strict WHERE trip_day IS NOT NULL GROUP BY 1, 2
+"""
+
+WEEKDAY_TRIP_TOTALS_LENIENT_JOB_SQL = f"""
+WITH {_LENIENT}
+SELECT base, {_d.weekday('trip_day')} AS weekday, sum(trips)::BIGINT AS trips, sum(vehicles)::BIGINT AS vehicles
+FROM lenient GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from tallyframe.functions.text import decimal_or_null, is_decimal, nonempty_toke
 from tallyframe.operators.aggregates import group_mean
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.validation import require
+from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 TOP_CATEGORIES_K = 5
@@ -113,3 +114,34 @@ def top_video_categories_job(spark: SparkSession, root: str) -> DataFrame:
 def video_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Listings per category piece as the ragged reading finds it."""
     return category_counts(_lines(spark, root))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+
+_PIECES = f"""pieces AS (SELECT line, {_d.tokens('line', '|')} AS toks FROM video_lines),
+parsed AS (
+    SELECT line, coalesce(toks[4], '') AS category,
+           CASE WHEN len(toks) > 0 THEN toks[-1] END AS last FROM pieces),
+readable AS (
+    SELECT category, CAST(last AS DOUBLE) AS rating FROM parsed WHERE {_d.is_decimal('last')})"""
+
+VIDEO_CATEGORY_RATINGS_SQL = f"WITH {_PIECES} SELECT category, rating FROM readable"
+
+VIDEO_LINE_REJECTS_SQL = f"WITH {_PIECES} SELECT line FROM parsed WHERE NOT {_d.is_decimal('last')}"
+
+VIDEO_CATEGORY_MEANS_SQL = f"""
+WITH {_PIECES}
+SELECT category, count(*)::BIGINT AS n, avg(rating) AS average FROM readable GROUP BY category
+"""
+
+TOP_VIDEO_CATEGORIES_SQL = f"""
+WITH {_PIECES},
+means AS (SELECT category, avg(rating) AS average FROM readable GROUP BY category),
+ranked AS (SELECT *, row_number() OVER (ORDER BY average DESC, category) AS rank FROM means)
+SELECT rank::INTEGER AS rank, category, average FROM ranked WHERE rank <= 5
+"""
+
+VIDEO_CATEGORY_COUNTS_SQL = f"""
+WITH {_PIECES}
+SELECT category, count(*)::BIGINT AS n FROM parsed GROUP BY category
+"""
