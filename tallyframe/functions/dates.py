@@ -6,7 +6,7 @@ in Spark's proleptic Gregorian calendar, so results never depend on the clock.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import INTEGER_PATTERN, java_strip, nonempty_tokens
@@ -52,23 +52,41 @@ def _rolled_date(month: Column, day: Column, year: Column) -> Column:
     return F.when(in_range, F.date_add(F.add_months(first_of_year, month - 1), day - 1))
 
 
+def _bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strict_date(text: Column | str) -> Column:
     """Strict month/day/year reading; NULL unless the text names a real day.
 
     The text is stripped, split on '/' with empty pieces dropped, and pieces 1 to 3 (each
-    stripped) must be decimal integers giving month, day and literal year.
+    stripped) must be decimal integers giving month, day and literal year. The pieces and
+    the candidate day are bound once, so the expression stays small when the optimizer
+    copies it into filters.
     """
-    pieces = nonempty_tokens(java_strip(_col(text)), "/")
-    parts = [java_strip(F.get(pieces, i)) for i in range(3)]
-    month, day, year = [F.when(p.rlike(INTEGER_PATTERN), p.try_cast("int")) for p in parts]
-    candidate = _rolled_date(month, day, year)
-    real = (
-        month.between(1, 12)
-        & day.between(1, 31)
-        & (F.month(candidate) == month)
-        & (F.dayofmonth(candidate) == day)
-    )
-    return F.when(real, candidate)
+
+    def from_pieces(pieces: Column) -> Column:
+        parts = [java_strip(F.get(pieces, i)) for i in range(3)]
+        numbers = F.array(*[F.when(p.rlike(INTEGER_PATTERN), p.try_cast("int")) for p in parts])
+
+        def from_numbers(v: Column) -> Column:
+            month, day, year = F.get(v, 0), F.get(v, 1), F.get(v, 2)
+
+            def check(candidate: Column) -> Column:
+                real = (
+                    month.between(1, 12)
+                    & day.between(1, 31)
+                    & (F.month(candidate) == month)
+                    & (F.dayofmonth(candidate) == day)
+                )
+                return F.when(real, candidate)
+
+            return _bind(_rolled_date(month, day, year), check)
+
+        return _bind(numbers, from_numbers)
+
+    return _bind(nonempty_tokens(java_strip(_col(text)), "/"), from_pieces)
 
 
 def lenient_date(text: Column | str) -> Column:
@@ -79,6 +97,11 @@ def lenient_date(text: Column | str) -> Column:
     """
     s = _col(text)
     pattern = r"^([0-9]+)/([0-9]+)/([0-9]+)"
-    matched = s.rlike(pattern)
-    month, day, year = [F.regexp_extract(s, pattern, i).try_cast("int") for i in (1, 2, 3)]
-    return F.when(matched, _rolled_date(month, day, year))
+    numbers = F.array(*[F.regexp_extract(s, pattern, i).try_cast("int") for i in (1, 2, 3)])
+    rolled = _bind(numbers, lambda v: _rolled_date(F.get(v, 0), F.get(v, 1), F.get(v, 2)))
+    return F.when(s.rlike(pattern), rolled)
+
+
+def with_strict_date(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` plus column ``out``: :func:`strict_date` of column ``text``."""
+    return df.withColumn(out, strict_date(text))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import lenient_date, strict_date, weekday_label
+from tallyframe.functions.dates import lenient_date, weekday_label, with_strict_date
 from tallyframe.functions.text import java_strip
 from tallyframe.operators.aggregates import measure_totals
 from tallyframe.operators.validation import require
@@ -31,7 +31,7 @@ def _trips(spark: SparkSession, root: str) -> DataFrame:
 
 def with_strict_day(trips: DataFrame) -> DataFrame:
     """Adds ``trip_day``: the strictly read date, NULL when the text names no real day."""
-    return trips.withColumn("trip_day", strict_date("trip_date"))
+    return with_strict_date(trips, "trip_date", "trip_day")
 
 
 def strict_weekdays(trips: DataFrame) -> DataFrame:
@@ -68,13 +68,13 @@ def weekday_totals(rows: DataFrame) -> DataFrame:
 
 def strict_totals(trips: DataFrame) -> DataFrame:
     """Weekday totals that fail the job on the first report without a real date."""
-    day = strict_date("trip_date")
+    day = F.col("trip_day")
     checked = require(
         day.isNotNull(),
         day,
         F.concat(F.lit("trip report without a real date: "), F.coalesce(F.col("trip_date"), F.lit("NULL"))),
     )
-    rows = trips.select(
+    rows = with_strict_day(trips).select(
         java_strip("base").alias("base"), weekday_label(checked).alias("weekday"), "trips", "vehicles"
     )
     return weekday_totals(rows)
