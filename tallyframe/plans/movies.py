@@ -60,7 +60,8 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
 
 def mean_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """``movie_id, title, n, average`` for every catalogued film with a nonzero rating sum."""
-    joined = join_dimension(rating_totals(ratings), film_titles(movies), "movie_id")
+    # Both sides hold one row per film, so no key is hot; Spark picks the join strategy.
+    joined = rating_totals(ratings).join(film_titles(movies), "movie_id")
     return joined.select("movie_id", "title", "n", (F.col("total") / F.col("n")).alias("average"))
 
 
@@ -77,14 +78,14 @@ def genre_means(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     per_film = ratings.filter(F.col("rating").isNotNull()).groupBy("movie_id").agg(
         F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n")
     )
-    joined = join_dimension(per_film, film_genres(movies), "movie_id")
+    joined = per_film.join(film_genres(movies), "movie_id")
     sums = joined.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return sums.select("genre", "n", (F.col("total") / F.col("n")).alias("average"))
 
 
 def best_films_per_genre(movies: DataFrame, ratings: DataFrame, k: int = TOP_PER_GENRE_K) -> DataFrame:
     """``genre, rank, movie_id, title, average``: the k best-rated films of every genre."""
-    films = join_dimension(mean_ratings(movies, ratings), film_genres(movies), "movie_id")
+    films = mean_ratings(movies, ratings).join(film_genres(movies), "movie_id")
     ranked = top_k_per_group(
         films.select("genre", "movie_id", "title", "average"),
         "genre",

@@ -19,10 +19,15 @@ from tallyframe.plans.trips import lenient_weekdays, weekday_totals
 from tallyframe.session import checkpoint_root
 
 
+# Version of the streams' logic. State kept by one version cannot be resumed by code that
+# computes something else, so a change of meaning takes new checkpoint folders.
+LOGIC_VERSION = 2
+
+
 def stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """(checkpoint, published) folders of stream ``name`` over ``source``, under the shared checkpoint root."""
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    base = f"{checkpoint_root(spark)}/streams/{name}-{key}"
+    base = f"{checkpoint_root(spark)}/streams/{name}-v{LOGIC_VERSION}-{key}"
     return f"{base}/checkpoint", f"{base}/published"
 
 
