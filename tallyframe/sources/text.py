@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import file_name_of
+from tallyframe.operators.relational import join_dimension
 
 _URI_SCHEME = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?"
 
@@ -50,8 +51,11 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     prefix = _URI_SCHEME + re.escape(_root_path_part(root)) + "/(.*)$"
+    # One row per file split: broadcast when proven small, otherwise a shuffle on the split
+    # key, which keeps every split's lines together in one task.
+    offsets = join_dimension(scanned, splits.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
     return (
-        scanned.join(splits.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
+        offsets
         .select(
             F.regexp_extract("_file", prefix, 1).alias("path"),
             "file_name",
