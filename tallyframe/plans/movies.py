@@ -174,6 +174,19 @@ def genre_counts(movies: DataFrame, trim: bool = True) -> DataFrame:
     return tag_count(movies, "genres", trim=trim, tag="genre")
 
 
+def genre_months(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``genre, month, n, average``: known, non-null ratings per genre and UTC calendar month.
+
+    Each rating counts once for every genre of its film. Ratings meet the film genres
+    through a proven-small broadcast, so a hot film is never gathered in one task.
+    """
+    rated = ratings.filter(F.col("rating").isNotNull()).select(
+        "movie_id", F.trunc(utc_day("rated_at"), "month").alias("month"), "rating"
+    )
+    joined = join_dimension(rated, film_genres(movies), "movie_id")
+    return joined.groupBy("genre", "month").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("average"))
+
+
 # --- queries over a folder of tables -----------------------------------------------------
 
 
@@ -274,6 +287,11 @@ def top_fantasy_movies_job(spark: SparkSession, root: str) -> DataFrame:
     return best.orderBy(F.col("average").asc(), F.col("movie_id").asc())
 
 
+def genre_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating count and mean per genre and month, to follow how taste shifts over time."""
+    return genre_months(_movies(spark, root), _ratings(spark, root))
+
+
 def genre_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Films per stripped genre over every film row, in genre order."""
     return genre_counts(_movies(spark, root), trim=True).orderBy("genre")
@@ -394,3 +412,12 @@ STREAMING_MOVIE_RATING_MEANS_SQL = """
 SELECT movie_id, count(*)::BIGINT AS n, sum(rating) / count(*) AS average
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
 """
+
+GENRE_MONTHLY_RATINGS_SQL = f"""
+WITH {_FILM_GENRES}
+SELECT genre, CAST(date_trunc('month', DATE '1970-01-01' + CAST(epoch_us(rated_at) // 86400000000 AS INTEGER)) AS DATE) AS month,
+       count(*)::BIGINT AS n, avg(rating) AS average
+FROM ratings JOIN film_genres USING (movie_id)
+WHERE rating IS NOT NULL
+GROUP BY 1, 2
+"""

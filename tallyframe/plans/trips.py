@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import lenient_date, weekday_label, with_strict_date
+from tallyframe.functions.dates import lenient_date, utc_day, weekday_label, with_strict_date
 from tallyframe.functions.text import java_strip
 from tallyframe.operators.aggregates import measure_totals
 from tallyframe.operators.validation import require
@@ -85,6 +85,26 @@ def by_base_and_day(totals: DataFrame) -> DataFrame:
     return totals.orderBy(F.concat_ws(",", "base", "weekday"))
 
 
+LATE_AFTER_DAYS = 7
+
+
+def report_delays(trips: DataFrame, late_after: int = LATE_AFTER_DAYS) -> DataFrame:
+    """``base, reports, mean_delay_days, max_delay_days, late_reports`` over reports with a real date.
+
+    The delay is the number of days from the trip day to the UTC day the report arrived;
+    a report is late when it arrives more than ``late_after`` days after its trip day.
+    """
+    dated = strict_weekdays(trips).select(
+        "base", F.datediff(utc_day("reported_at"), F.col("trip_day")).alias("delay")
+    )
+    return dated.groupBy("base").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.avg("delay").alias("mean_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+        F.count(F.when(F.col("delay") > late_after, F.lit(1))).alias("late_reports"),
+    )
+
+
 # --- queries over a folder of tables -----------------------------------------------------
 
 
@@ -108,6 +128,11 @@ def weekday_trip_totals_validated(spark: SparkSession, root: str) -> DataFrame:
     return by_base_and_day(weekday_totals(strict_weekdays(_trips(spark, root))))
 
 
+def trip_report_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How late each base's reports arrive after their trip day, to spot late dispatch feeds."""
+    return report_delays(_trips(spark, root))
+
+
 def weekday_trip_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Strict weekday totals per base; the run fails on any report without a real date."""
     return by_base_and_day(strict_totals(_trips(spark, root)))
@@ -169,3 +194,14 @@ WITH {_LENIENT}
 SELECT base, {_d.weekday('trip_day')} AS weekday, sum(trips)::BIGINT AS trips, sum(vehicles)::BIGINT AS vehicles
 FROM lenient GROUP BY 1, 2
 """
+
+TRIP_REPORT_DELAYS_SQL = f"""
+WITH {_STRICT},
+delays AS (
+    SELECT {_d.java_trim('base')} AS base,
+           (DATE '1970-01-01' + CAST(epoch_us(reported_at) // 86400000000 AS INTEGER)) - trip_day AS delay
+    FROM strict WHERE trip_day IS NOT NULL)
+SELECT base, count(*)::BIGINT AS reports, avg(delay) AS mean_delay_days, max(delay)::INTEGER AS max_delay_days,
+       count(*) FILTER (WHERE delay > 7)::BIGINT AS late_reports
+FROM delays GROUP BY base
+"""
