@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregates import distinct_rows
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
-from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 TOP_PAID_K = 3

@@ -49,6 +49,7 @@ from tallyframe.operators.relational import join_dimension, lookup
 from tallyframe.operators.tags import has_tag
 from tallyframe.operators.validation import line_context, require
 from tallyframe.plans import duckdb_sql as _d
+from tallyframe.sources.delimited import Field, typed_lines
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import lines_of_files, route_by_name
 
@@ -171,17 +172,13 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def parse_movies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``path, line_no, movie_id, title, genres`` from movies.dat lines of two or more fields."""
-    good, bad = _split(lines_of_files(lines, "movies.dat"), _movie_ok())
-    f = _colon_fields()
-    rows = good.select(
-        "path",
-        "line_no",
-        java_strip(F.get(f, 0)).alias("movie_id"),
-        F.get(f, 1).alias("title"),
-        java_strip(F.get(f, 2)).alias("genres"),
-    )
-    return rows, bad
+    """``path, line_no, movie_id, title, genres`` from movies.dat lines of two or more fields.
+
+    The id is stripped text ('01' and '1' differ), the title is kept exactly, and genres
+    are stripped, NULL when the line has no third field.
+    """
+    fields = [Field("movie_id", strip=True), Field("title"), Field("genres", strip=True)]
+    return typed_lines(lines_of_files(lines, "movies.dat"), fields, "::", "fields", min_fields=2)
 
 
 def parse_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -201,60 +198,27 @@ def parse_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_products(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``path, line_no, product_id, price, code`` from relation_a lines."""
-    good, bad = _split(lines_of_files(lines, "relation_a"), _product_ok())
-    p = stripped_tokens(_v(), "|")
-    rows = good.select(
-        "path",
-        "line_no",
-        F.get(p, 0).try_cast("bigint").alias("product_id"),
-        F.get(p, 1).try_cast("int").alias("price"),
-        F.get(p, 2).alias("code"),
-    )
-    return rows, bad
+    """``path, line_no, product_id, price, code`` from relation_a lines (stripped tokens)."""
+    fields = [Field("product_id", "bigint"), Field("price", "int"), Field("code")]
+    return typed_lines(lines_of_files(lines, "relation_a"), fields, "|", "tokens", strip_all=True)
 
 
 def parse_employees(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``path, line_no, emp_id, dept_id, salary, emp_info`` from employees.txt lines."""
-    good, bad = _split(lines_of_files(lines, "employees.txt"), _employee_ok())
-    p = nonempty_tokens(_v(), "|")
-    rows = good.select(
-        "path",
-        "line_no",
-        F.get(p, 0).try_cast("bigint").alias("emp_id"),
-        F.get(p, 1).alias("dept_id"),
-        F.get(p, 2).try_cast("int").alias("salary"),
-        F.get(p, 3).alias("emp_info"),
-    )
-    return rows, bad
+    """``path, line_no, emp_id, dept_id, salary, emp_info`` from employees.txt lines (untrimmed tokens)."""
+    fields = [Field("emp_id", "bigint"), Field("dept_id"), Field("salary", "int"), Field("emp_info")]
+    return typed_lines(lines_of_files(lines, "employees.txt"), fields, "|", "tokens")
 
 
 def parse_trips(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``path, line_no, base, trip_date, vehicles, trips`` from trips.csv lines."""
-    good, bad = _split(lines_of_files(lines, "trips.csv"), _trip_ok())
-    p = stripped_tokens(_v(), ",")
-    rows = good.select(
-        "path",
-        "line_no",
-        F.get(p, 0).alias("base"),
-        F.get(p, 1).alias("trip_date"),
-        F.get(p, 2).try_cast("int").alias("vehicles"),
-        F.get(p, 3).try_cast("int").alias("trips"),
-    )
-    return rows, bad
+    """``path, line_no, base, trip_date, vehicles, trips`` from trips.csv lines (stripped tokens)."""
+    fields = [Field("base"), Field("trip_date"), Field("vehicles", "int"), Field("trips", "int")]
+    return typed_lines(lines_of_files(lines, "trips.csv"), fields, ",", "tokens", strip_all=True)
 
 
 def parse_matrices(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``path, line_no, matrix, row_idx, col_idx, value`` from matrix_a.csv and matrix_b.csv lines."""
-    good, bad = _split(lines_of_files(lines, "matrix_a.csv", "matrix_b.csv"), _matrix_ok())
-    f = java_fields(_v(), ",")
-    rows = good.select(
-        "path",
-        "line_no",
-        F.get(f, 0).alias("matrix"),
-        *[F.get(f, i).try_cast("int").alias(c) for i, c in ((1, "row_idx"), (2, "col_idx"), (3, "value"))],
-    )
-    return rows, bad
+    fields = [Field("matrix"), Field("row_idx", "int"), Field("col_idx", "int"), Field("value", "int")]
+    return typed_lines(lines_of_files(lines, "matrix_a.csv", "matrix_b.csv"), fields, ",", "fields")
 
 
 # --- file-based jobs: every line must parse, or the job fails ------------------------------

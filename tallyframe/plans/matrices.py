@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.matrix import matrix_cells, sparse_product, transpose
 from tallyframe.operators.ranking import top_k
-from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
 LEFT = "matrix_a"

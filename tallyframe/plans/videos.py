@@ -15,6 +15,7 @@ from tallyframe.operators.aggregates import group_mean
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.validation import require
 from tallyframe.plans import duckdb_sql as _d
+from tallyframe.sources.delimited import ragged_pairs
 from tallyframe.sources.tables import read_table
 
 TOP_CATEGORIES_K = 5
@@ -40,8 +41,8 @@ def last_piece(pieces: Column) -> Column:
 
 def category_ratings(lines: DataFrame) -> DataFrame:
     """``category, rating`` for every line whose last piece is a decimal number."""
-    pieces = _pieces()
-    rows = lines.select(category_of(pieces).alias("category"), decimal_or_null(last_piece(pieces)).alias("rating"))
+    pairs = ragged_pairs(lines, "|", key_index=3, value="line")
+    rows = pairs.select(F.col("key").alias("category"), decimal_or_null("last").alias("rating"))
     return rows.filter(F.col("rating").isNotNull())
 
 

@@ -22,6 +22,8 @@ from tallyframe.session import checkpoint_root
 # Version of the streams' logic. State kept by one version cannot be resumed by code that
 # computes something else, so a change of meaning takes new checkpoint folders.
 LOGIC_VERSION = 2
+# Files taken per micro-batch, so a large backlog is processed in bounded batches.
+DEFAULT_FILES_PER_BATCH = 1000
 
 
 def stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
@@ -44,7 +46,7 @@ def run_stream(
     build: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     published: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
     file_pattern: str | None = None,
 ) -> None:
     """Process every Parquet file now in folder ``source`` (resuming from ``checkpoint``) and stop.

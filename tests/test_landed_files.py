@@ -140,3 +140,17 @@ def test_lookup_job_from_files_routes_by_name(spark, scratch):
     out = os.path.join(scratch, "out")
     jobs.run_product_category_lookup_from_files(spark, src, out)
     assert sorted(read_output(out)) == ["1\t100 Kitchen tools", "2\t250 Kitchen tools", "3\t75 Books, used", "4\t40 "]
+
+
+def test_read_delimited_types_by_position_in_both_dialects(spark, scratch):
+    from tallyframe.sources.delimited import Field, read_delimited
+
+    # Made-up product lines: an empty field, an extra field, a bad price and a padded id.
+    src = write_files(os.path.join(scratch, "in"), {"relation_a": ["1||5|K1", "2|7|K2|extra", "3|x|K3", " 4 |8|K4"]})
+    fields = [Field("product_id", "bigint"), Field("price", "int"), Field("code")]
+    good, bad = read_delimited(spark, src, fields, "|", "tokens", strip_all=True)
+    assert sorted((r.product_id, r.price, r.code) for r in good.collect()) == [(1, 5, "K1"), (2, 7, "K2"), (4, 8, "K4")]
+    assert [r.value for r in bad.collect()] == ["3|x|K3"]
+    positional, rest = read_delimited(spark, src, fields, "|", "fields")
+    assert sorted(r.product_id for r in positional.collect()) == [2]
+    assert len(rest.collect()) == 3
