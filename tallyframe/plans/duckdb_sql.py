@@ -1,4 +1,4 @@
-"""Builders of DuckDB expressions used by the reference SQL that tests compare queries with.
+"""Builders of DuckDB expressions used by the DuckDB SQL that tests compare queries with.
 
 They state the same reading rules as :mod:`tallyframe.functions` in DuckDB's dialect, so
 each query can be checked against an independent engine over the same tables.

@@ -80,7 +80,7 @@ def employees_sorted_within_dept(spark: SparkSession, root: str) -> DataFrame:
     return by_department(_employees(spark, root))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _DISTINCT = "records AS (SELECT DISTINCT emp_id, dept_id, salary, emp_info FROM employees)"
 

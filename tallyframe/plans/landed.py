@@ -424,7 +424,7 @@ def top_fantasy_movies_from_files_job(spark: SparkSession, root: str) -> DataFra
     return top_fantasy_from_lines(landed_lines(spark, root))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _LINES = f"lines AS (SELECT path, {_d.file_name()} AS fname, line_no, line FROM landed_lines)"
 _COLON = _d.fields("line", "::")

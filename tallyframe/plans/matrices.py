@@ -52,7 +52,7 @@ def sparse_matrix_product_ranked_cells(spark: SparkSession, root: str) -> DataFr
     return largest_cells(_entries(spark, root))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 MATRIX_TRANSPOSE_SQL = """
 SELECT col_idx AS row_idx, row_idx AS col_idx, value FROM matrix_entries WHERE matrix = 'matrix_a'

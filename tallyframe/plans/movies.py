@@ -302,7 +302,7 @@ def genre_count_untrimmed_job(spark: SparkSession, root: str) -> DataFrame:
     return genre_counts(_movies(spark, root), trim=False)
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _FILM_GENRES = f"""film_genres AS (
     SELECT DISTINCT movie_id, genre

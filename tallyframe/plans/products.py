@@ -84,7 +84,7 @@ def product_category_joins_job(spark: SparkSession, root: str) -> DataFrame:
     return joins(_products(spark, root), _categories(spark, root))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _LOOKUP = f"""best AS (
     SELECT {_d.java_trim('code')} AS code, max({_d.java_trim('description')}) AS description

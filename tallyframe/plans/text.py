@@ -62,7 +62,7 @@ def explode_words(spark: SparkSession, root: str) -> DataFrame:
     return explode_line_words(_lines(spark, root), "line", keep=["doc", "line_no"], pos="pos")
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _WORDS = f"words AS (SELECT doc, unnest({_d.words('line')}) AS word FROM text_lines)"
 

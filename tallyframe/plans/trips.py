@@ -143,7 +143,7 @@ def weekday_trip_totals_lenient_job(spark: SparkSession, root: str) -> DataFrame
     return weekday_totals(lenient_weekdays(_trips(spark, root)))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _STRICT = f"""pieces AS (
     SELECT *, {_d.tokens(_d.java_trim('trip_date'), '/')} AS toks FROM trips),

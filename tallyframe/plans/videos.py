@@ -117,7 +117,7 @@ def video_category_counts(spark: SparkSession, root: str) -> DataFrame:
     return category_counts(_lines(spark, root))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------------
+# --- DuckDB SQL stating the same results (tables as views) ------------------------------
 
 _PIECES = f"""pieces AS (SELECT line, {_d.tokens('line', '|')} AS toks FROM video_lines),
 parsed AS (

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same bag of rows as DuckDB over the same tables."""
+"""Every query with DuckDB SQL returns the same bag of rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_sql(spark, data_dir, folder, name):
     query, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     ours = query(spark, root).collect()
