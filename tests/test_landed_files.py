@@ -154,3 +154,29 @@ def test_read_delimited_types_by_position_in_both_dialects(spark, scratch):
     positional, rest = read_delimited(spark, src, fields, "|", "fields")
     assert sorted(r.product_id for r in positional.collect()) == [2]
     assert len(rest.collect()) == 3
+
+
+def test_trip_job_from_files_totals_and_fails_on_bad_lines(spark, scratch):
+    # Made-up trip report lines, padded and unpadded dates.
+    good = ["B001, 1/1/2015 ,10,100", "B001,01/08/2015,20,150", "B001,1/4/2015,5,40", "B002,1/5/2015,7,70"]
+    src = write_files(os.path.join(scratch, "in"), {"trips.csv": good})
+    out = os.path.join(scratch, "out")
+    jobs.run_weekday_trip_totals_from_files(spark, src, out)
+    assert read_output(out) == ["B001,SUN\t40,5", "B001,THR\t250,30", "B002,MON\t70,7"]
+    for bad in ["B003,2/30/2015,1,2", "B003,1/2/2015,1,2x", "B003,1/2/2015,1"]:
+        lines = spark.createDataFrame(
+            [("trips.csv", i + 1, x) for i, x in enumerate(good + [bad])], "path string, line_no long, value string"
+        )
+        with pytest.raises(Exception, match="malformed trip line"):
+            landed.weekday_totals_from_lines(lines).collect()
+
+
+def test_lookup_job_from_files_fails_on_a_short_category_line(spark, scratch):
+    src = write_files(
+        os.path.join(scratch, "in"),
+        {"relation_a": ["1|100|K1"], "relation_b": ["K1|Kitchen tools", "K2"]},
+    )
+    out = os.path.join(scratch, "out")
+    with pytest.raises(Exception, match="malformed category line"):
+        jobs.run_product_category_lookup_from_files(spark, src, out)
+    assert part_files(out) == []

@@ -125,3 +125,35 @@ def test_department_layout_keeps_each_department_in_one_sorted_partition(spark):
         keys = [(r.dept_id, -(r.salary if r.salary is not None else -10**9), r.emp_id) for r in rows]
         assert keys == sorted(keys)
     assert sum(len(p) for p in parts) == 500
+
+
+def test_merge_job_output_is_grouped_and_ordered_by_code(spark, scratch):
+    rows = [(i, i % 97, f"K{i % 5}") for i in range(1, 400)]
+    p = spark.createDataFrame(rows, "product_id long, price int, code string")
+    c = spark.createDataFrame([(f"K{i}", f"d{i}") for i in range(5)] + [("K1", "other")], "code string, description string")
+    laid_out = products.merge_layout(products.merge(p, c)).collect()
+    keys = [(r.code, r.product_id, r.description) for r in laid_out]
+    assert keys == sorted(keys)
+    assert len(keys) == 399 + sum(1 for r in rows if r[2] == "K1")
+    root = os.path.join(scratch, "tables")
+    p.write.parquet(os.path.join(root, "products.parquet"))
+    c.write.parquet(os.path.join(root, "categories.parquet"))
+    out = os.path.join(scratch, "merged")
+    jobs.run_product_category_merge(spark, root, out)
+    written = read_output(out)
+    assert written == [f"{pid}\t{price} {desc}" for _, pid, desc in keys for price in [pid % 97]]
+
+
+def test_null_sums_render_as_empty(spark, scratch):
+    from tallyframe.plans import trips
+
+    # Made-up reports whose measures are all missing for one base.
+    t = spark.createDataFrame(
+        [("B9", "1/1/2015", None, None, None)], "base string, trip_date string, vehicles int, trips int, reported_at timestamp"
+    )
+    root = os.path.join(scratch, "tables")
+    t.write.parquet(os.path.join(root, "trips.parquet"))
+    out = os.path.join(scratch, "out")
+    jobs.run_weekday_trip_totals(spark, root, out)
+    assert read_output(out) == ["B9,THR\t,"]
+    assert [tuple(r) for r in trips.strict_totals(t).collect()] == [("B9", "THR", None, None)]
