@@ -92,3 +92,54 @@ def test_ratings_layout_keeps_each_film_in_one_sorted_partition(spark, data_dir)
         keys = [(r.movie_id, r.rated_at, r.user_id) for r in rows]
         assert keys == sorted(keys)
     assert total == spark.read.parquet(f"{data_dir}/odd/ratings.parquet").count()
+
+
+def model_strict(text: str | None):
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    pieces = [p for p in model_strip(text).split("/") if p != ""]
+    if len(pieces) < 3:
+        return None
+    parts = [model_strip(p) for p in pieces[:3]]
+    if not all(re.fullmatch(r"[+-]?[0-9]+", p) for p in parts):
+        return None
+    try:
+        m, d, y = (int(p) for p in parts)
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def model_lenient(text: str | None):
+    import datetime as dt
+    import re
+
+    match = re.match(r"([0-9]+)/([0-9]+)/([0-9]+)", text or "")
+    if not match:
+        return None
+    m, d, y = (int(g) for g in match.groups())
+    if not 1 <= y <= 9999:
+        return None
+    months = y * 12 + (m - 1)
+    first = dt.date(months // 12, months % 12 + 1, 1)
+    return first + dt.timedelta(days=d - 1)
+
+
+def test_date_readings_match_a_calendar_model(spark):
+    from tallyframe.functions.dates import lenient_date, strict_date
+
+    rng = random.Random(17)
+    texts = []
+    for _ in range(600):
+        m, d, y = rng.randint(0, 14), rng.randint(0, 33), rng.choice([15, 23, 1900, 2000, 2023, 2024])
+        form = rng.choice(["{m}/{d}/{y}", "{m:02d}/{d:02d}/{y}", " {m}/{d}/{y} ", "{m}/{d}/{y} 08:00", "{m}//{d}/{y}", "{m}/{d}"])
+        texts.append(form.format(m=m, d=d, y=y))
+    texts += ["", "unknown", None, "+1/2/2023", "1/ 2 /2023"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", strict_date("t").alias("s"), lenient_date("t").alias("l")).collect()
+    for r in rows:
+        assert r.s == model_strict(r.t), r.t
+        assert r.l == model_lenient(r.t), r.t
