@@ -7,7 +7,8 @@ Table jobs take a folder of Parquet tables; file jobs take a folder of landed te
 * refuse: the job refuses to run when the output folder exists;
 * single file: small ranked results are written as one file, in order.
 
-Jobs that validate their input fail while writing, so a bad line leaves no output.
+Jobs that validate their input compute their whole result before replacing output, so a
+bad line fails the job and leaves existing output untouched.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def run_genre_count_untrimmed(spark: SparkSession, root: str, output: str) -> No
 def run_weekday_trip_totals(spark: SparkSession, root: str, output: str) -> None:
     """Strict ``base,DAY<TAB>trips,vehicles`` lines in label order; fails on any bad date; replaces output."""
     totals = trips.weekday_trip_totals_job(spark, root)
-    save_text(totals, _base_day(totals), output, replace=True)
+    save_text(totals, _base_day(totals), output, replace=True, complete_first=True)
 
 
 def run_weekday_trip_totals_lenient(spark: SparkSession, root: str, output: str) -> None:
@@ -90,7 +91,7 @@ def run_top_fantasy_movies(spark: SparkSession, root: str, output: str) -> None:
 def run_top_video_categories(spark: SparkSession, root: str, output: str) -> None:
     """``category<TAB>average`` of the five best categories, ascending, one file; fails on unreadable lines."""
     best = videos.top_video_categories_job(spark, root)
-    save_text(best, render_line("category", "average"), output, replace=True, single_file=True)
+    save_text(best, render_line("category", "average"), output, replace=True, single_file=True, complete_first=True)
 
 
 def run_product_category_lookup(spark: SparkSession, root: str, output: str) -> None:
@@ -136,25 +137,25 @@ def run_sparse_matrix_multiply(spark: SparkSession, root: str, output: str) -> N
 def run_genre_count_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Genre counts of the movies.dat files below ``source``; a line without genres fails the run."""
     counts = landed.genre_counts_from_lines(read_lines(spark, source))
-    save_text(counts, render_line("genre", "n"), output, replace=True)
+    save_text(counts, render_line("genre", "n"), output, replace=True, complete_first=True)
 
 
 def run_weekday_trip_totals_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Strict weekday totals of the trips.csv files below ``source``; a bad line fails the run."""
     totals = landed.weekday_totals_from_lines(read_lines(spark, source))
-    save_text(totals, _base_day(totals), output, replace=True)
+    save_text(totals, _base_day(totals), output, replace=True, complete_first=True)
 
 
 def run_product_category_lookup_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Lookup over relation files routed by name; a bad line fails the run."""
     described = landed.lookup_from_lines(read_lines(spark, source))
-    save_text(described, _key_value("product_id", render_line("price", "description", sep=" ")), output, replace=True)
+    save_text(described, _key_value("product_id", render_line("price", "description", sep=" ")), output, replace=True, complete_first=True)
 
 
 def run_top_paid_employees_from_files(spark: SparkSession, source: str, output: str) -> None:
     """The three best-paid distinct records of employees.txt files, ascending, one file."""
     best = landed.top_paid_from_lines(read_lines(spark, source))
-    save_text(best, render_line(*employees.COLUMNS, sep="|"), output, replace=True, single_file=True)
+    save_text(best, render_line(*employees.COLUMNS, sep="|"), output, replace=True, single_file=True, complete_first=True)
 
 
 def run_sparse_matrix_multiply_from_files(spark: SparkSession, source: str, output: str) -> None:
@@ -165,4 +166,4 @@ def run_sparse_matrix_multiply_from_files(spark: SparkSession, source: str, outp
 def run_top_fantasy_movies_from_files(spark: SparkSession, source: str, output: str) -> None:
     """``title<TAB>average`` of the ten best Fantasy films of '::' files, ascending, one file."""
     best = landed.top_fantasy_from_lines(read_lines(spark, source))
-    save_text(best, render_line("title", "average"), output, replace=True, single_file=True)
+    save_text(best, render_line("title", "average"), output, replace=True, single_file=True, complete_first=True)

@@ -3,6 +3,10 @@
 ``replace=True`` replaces existing output; otherwise the write refuses to run when the
 output folder exists. ``single_file`` is meant for small results such as a top-k list,
 whose rows are already in one partition.
+
+``complete_first=True`` computes the whole result into the session's checkpoint folder
+before touching the output, so a job that fails on bad input leaves existing output as it
+was; the result is then written from the checkpoint.
 """
 
 from __future__ import annotations
@@ -11,10 +15,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
+from tallyframe.session import checkpoint_root
+
 
-def save_text(df: DataFrame, line: Column, path: str, *, replace: bool, single_file: bool = False) -> None:
+def save_text(
+    df: DataFrame,
+    line: Column,
+    path: str,
+    *,
+    replace: bool,
+    single_file: bool = False,
+    complete_first: bool = False,
+) -> None:
     """Write the text column ``line`` of ``df`` as lines, keeping the row order of ``df``."""
     out = df.select(line.alias("value"))
+    if complete_first:
+        checkpoint_root(df.sparkSession)
+        out = out.checkpoint(eager=True)
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite" if replace else "errorifexists").text(path)

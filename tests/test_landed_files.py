@@ -180,3 +180,15 @@ def test_lookup_job_from_files_fails_on_a_short_category_line(spark, scratch):
     with pytest.raises(Exception, match="malformed category line"):
         jobs.run_product_category_lookup_from_files(spark, src, out)
     assert part_files(out) == []
+
+
+def test_failed_strict_run_keeps_the_previous_output(spark, scratch):
+    good = write_files(os.path.join(scratch, "good"), {"movies.dat": MOVIES_DAT})
+    bad = write_files(os.path.join(scratch, "bad"), {"movies.dat": MOVIES_DAT + ["cut line"]})
+    out = os.path.join(scratch, "out")
+    jobs.run_genre_count_from_files(spark, good, out)
+    before = read_output(out)
+    assert before == ["Action\t1", "Adventure\t1", "Dark Fantasy\t1", "Drama\t3", "Fantasy\t5"]
+    with pytest.raises(Exception, match="malformed film line"):
+        jobs.run_genre_count_from_files(spark, bad, out)
+    assert read_output(out) == before
