@@ -52,6 +52,20 @@ def by_department(employees: DataFrame) -> DataFrame:
     return clustered(employees, "dept_id", [F.col("salary").desc_nulls_last(), F.col("emp_id").asc()])
 
 
+SALARY_BAND_WIDTH = 5000
+
+
+def salary_bands(employees: DataFrame, width: int = SALARY_BAND_WIDTH) -> DataFrame:
+    """``dept_id, band_start, employees``: distinct paid records per department and salary band.
+
+    A band holds salaries from ``band_start`` up to ``band_start + width``; records without a
+    salary are left out.
+    """
+    paid = distinct_rows(employees).filter(F.col("salary").isNotNull())
+    band = (F.floor(F.col("salary") / width) * width).cast("int")
+    return paid.groupBy("dept_id", band.alias("band_start")).agg(F.count(F.lit(1)).alias("employees"))
+
+
 # --- queries over a folder of tables -----------------------------------------------------
 
 
@@ -75,6 +89,11 @@ def top_paid_employees_job(spark: SparkSession, root: str) -> DataFrame:
     return best_paid(_employees(spark, root))
 
 
+def employee_salary_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Head count per department and salary band of 5,000 over distinct records."""
+    return salary_bands(_employees(spark, root))
+
+
 def employees_sorted_within_dept(spark: SparkSession, root: str) -> DataFrame:
     """Records laid out by department, each ordered by salary descending, for sort-merge consumers."""
     return by_department(_employees(spark, root))
@@ -107,3 +126,9 @@ SELECT * FROM records WHERE salary IS NOT NULL ORDER BY salary DESC, emp_id, dep
 """
 
 EMPLOYEES_SORTED_WITHIN_DEPT_SQL = "SELECT emp_id, dept_id, salary, emp_info FROM employees"
+
+EMPLOYEE_SALARY_BANDS_SQL = f"""
+WITH {_DISTINCT}
+SELECT dept_id, (floor(salary / 5000) * 5000)::INTEGER AS band_start, count(*)::BIGINT AS employees
+FROM records WHERE salary IS NOT NULL GROUP BY 1, 2
+"""

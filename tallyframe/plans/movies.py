@@ -187,6 +187,28 @@ def genre_months(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return joined.groupBy("genre", "month").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("average"))
 
 
+# The release year written in brackets at the end of a title, e.g. "Tide, The (1975)".
+TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)[\x00-\x20]*$"
+
+
+def year_means(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``year, films, ratings, average`` per release year of rated catalogued films.
+
+    The year comes from the bracketed year ending the title (NULL when there is none);
+    films with no rating or a zero rating sum are left out, as for per-film means;
+    ``average`` weighs every rating equally.
+    """
+    years = film_titles(movies).select(
+        "movie_id", F.regexp_extract("title", TITLE_YEAR_PATTERN, 1).try_cast("int").alias("year")
+    )
+    per_film = rating_totals(ratings).join(years, "movie_id")
+    return per_film.groupBy("year").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.sum("n").alias("ratings"),
+        (F.sum("total") / F.sum("n")).alias("average"),
+    )
+
+
 # --- queries over a folder of tables -----------------------------------------------------
 
 
@@ -292,6 +314,11 @@ def genre_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
     return genre_months(_movies(spark, root), _ratings(spark, root))
 
 
+def movie_year_means(spark: SparkSession, root: str) -> DataFrame:
+    """Rated films, ratings and mean rating per release year taken from the title."""
+    return year_means(_movies(spark, root), _ratings(spark, root))
+
+
 def genre_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Films per stripped genre over every film row, in genre order."""
     return genre_counts(_movies(spark, root), trim=True).orderBy("genre")
@@ -421,3 +448,12 @@ FROM ratings JOIN film_genres USING (movie_id)
 WHERE rating IS NOT NULL
 GROUP BY 1, 2
 """
+
+MOVIE_YEAR_MEANS_SQL = rf"""
+WITH {_TITLES}, {_TOTALS},
+years AS (
+    SELECT movie_id, try_cast(regexp_extract(title, '\(([0-9]{{4}})\)[\x00-\x20]*$', 1) AS INTEGER) AS year
+    FROM titles)
+SELECT year, count(*)::BIGINT AS films, sum(n)::BIGINT AS ratings, sum(total) / sum(n) AS average
+FROM totals JOIN years USING (movie_id) GROUP BY year
+"""

@@ -61,6 +61,38 @@ def joins(products: DataFrame, categories: DataFrame) -> DataFrame:
     return tagged.select("join_type", "code", "product_id", "price", "description")
 
 
+def code_issues(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """``issue, products, codes``: how product codes relate to the category codes.
+
+    ``exact``: the code is a category code as stored; ``padded``: it matches only after
+    stripping characters up to U+0020; ``case``: it matches only ignoring letter case;
+    ``unknown``: it matches no category; ``missing``: the code is NULL. ``codes`` counts the
+    distinct stored codes of each issue.
+    """
+    known = categories.select("code").filter(F.col("code").isNotNull()).distinct()
+    exact = known.select(F.col("code").alias("_exact"), F.lit(True).alias("_is_exact"))
+    padded = known.select(java_strip("code").alias("_padded")).distinct().withColumn("_is_padded", F.lit(True))
+    cased = known.select(F.upper(java_strip("code")).alias("_cased")).distinct().withColumn("_is_cased", F.lit(True))
+    facts = products.select(
+        "code",
+        F.col("code").alias("_exact"),
+        java_strip("code").alias("_padded"),
+        F.upper(java_strip("code")).alias("_cased"),
+    )
+    for dim, key in ((exact, "_exact"), (padded, "_padded"), (cased, "_cased")):
+        facts = join_dimension(facts, dim, key, "left")
+    issue = (
+        F.when(F.col("code").isNull(), "missing")
+        .when(F.col("_is_exact"), "exact")
+        .when(F.col("_is_padded"), "padded")
+        .when(F.col("_is_cased"), "case")
+        .otherwise("unknown")
+    )
+    return facts.groupBy(issue.alias("issue")).agg(
+        F.count(F.lit(1)).alias("products"), F.count_distinct("code").alias("codes")
+    )
+
+
 # --- queries over a folder of tables -----------------------------------------------------
 
 
@@ -79,6 +111,11 @@ def product_category_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_layout(merge(_products(spark, root), _categories(spark, root)))
 
 
+def product_code_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality report: products per kind of code problem (padded, case, unknown, missing)."""
+    return code_issues(_products(spark, root), _categories(spark, root))
+
+
 def product_category_joins_job(spark: SparkSession, root: str) -> DataFrame:
     """Inner, left, right and full joins of products with categories on the stored code."""
     return joins(_products(spark, root), _categories(spark, root))
@@ -119,3 +156,16 @@ UNION ALL
 SELECT 'full', CASE WHEN p.product_id IS NULL THEN c.code ELSE p.code END, p.product_id, p.price, c.description
 FROM products p FULL JOIN categories c ON p.code = c.code
 """
+
+PRODUCT_CODE_ISSUES_SQL = f"""
+WITH known AS (SELECT DISTINCT code FROM categories WHERE code IS NOT NULL),
+judged AS (
+    SELECT p.code,
+           CASE WHEN p.code IS NULL THEN 'missing'
+                WHEN p.code IN (SELECT code FROM known) THEN 'exact'
+                WHEN {_d.java_trim('p.code')} IN (SELECT {_d.java_trim('code')} FROM known) THEN 'padded'
+                WHEN upper({_d.java_trim('p.code')}) IN (SELECT upper({_d.java_trim('code')}) FROM known) THEN 'case'
+                ELSE 'unknown' END AS issue
+    FROM products p)
+SELECT issue, count(*)::BIGINT AS products, count(DISTINCT code)::BIGINT AS codes FROM judged GROUP BY issue
+"""

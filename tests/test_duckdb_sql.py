@@ -25,6 +25,9 @@ CASES = {
     "ratings_clustered_by_movie": (movies.ratings_clustered_by_movie, movies.RATINGS_CLUSTERED_BY_MOVIE_SQL),
     "top_fantasy_movies_job": (movies.top_fantasy_movies_job, movies.TOP_FANTASY_MOVIES_JOB_SQL),
     "genre_count_job": (movies.genre_count_job, movies.GENRE_COUNT_JOB_SQL),
+    "movie_year_means": (movies.movie_year_means, movies.MOVIE_YEAR_MEANS_SQL),
+    "product_code_issues": (products.product_code_issues, products.PRODUCT_CODE_ISSUES_SQL),
+    "employee_salary_bands": (employees.employee_salary_bands, employees.EMPLOYEE_SALARY_BANDS_SQL),
     "genre_monthly_ratings": (movies.genre_monthly_ratings, movies.GENRE_MONTHLY_RATINGS_SQL),
     "trip_report_delays": (trips.trip_report_delays, trips.TRIP_REPORT_DELAYS_SQL),
     "genre_count_untrimmed_job": (movies.genre_count_untrimmed_job, movies.GENRE_COUNT_UNTRIMMED_JOB_SQL),
