@@ -82,15 +82,16 @@ def run_weekday_trip_totals_validated(spark: SparkSession, root: str, output: st
     save_text(totals, _base_day(totals), output, replace=True)
 
 
-def run_top_fantasy_movies(spark: SparkSession, root: str, output: str) -> None:
-    """``title<TAB>average`` of the ten best Fantasy films, ascending, one file; replaces output."""
-    best = movies.top_fantasy_movies_job(spark, root)
+def run_top_fantasy_movies(spark: SparkSession, root: str, output: str, k: int = movies.TOP_FANTASY_K) -> None:
+    """``title<TAB>average`` of the k best Fantasy films, ascending, one file; replaces output."""
+    table = read_table(spark, root, "movies"), read_table(spark, root, "ratings")
+    best = movies.top_fantasy(*table, k=k).orderBy(F.col("average").asc(), F.col("movie_id").asc())
     save_text(best, render_line("title", "average"), output, replace=True, single_file=True)
 
 
-def run_top_video_categories(spark: SparkSession, root: str, output: str) -> None:
-    """``category<TAB>average`` of the five best categories, ascending, one file; fails on unreadable lines."""
-    best = videos.top_video_categories_job(spark, root)
+def run_top_video_categories(spark: SparkSession, root: str, output: str, k: int = videos.TOP_CATEGORIES_K) -> None:
+    """``category<TAB>average`` of the k best categories, ascending, one file; fails on unreadable lines."""
+    best = videos.strict_best_categories(read_table(spark, root, "video_lines"), k)
     save_text(best, render_line("category", "average"), output, replace=True, single_file=True, complete_first=True)
 
 
@@ -116,9 +117,9 @@ def run_product_category_joins(spark: SparkSession, root: str, prefix: str) -> N
         tagged.unpersist()
 
 
-def run_top_paid_employees(spark: SparkSession, root: str, output: str) -> None:
-    """``emp_id|dept_id|salary|emp_info`` of the three best-paid records, ascending, one file."""
-    best = employees.top_paid_employees_job(spark, root)
+def run_top_paid_employees(spark: SparkSession, root: str, output: str, k: int = employees.TOP_PAID_K) -> None:
+    """``emp_id|dept_id|salary|emp_info`` of the k best-paid records, ascending, one file."""
+    best = employees.best_paid(read_table(spark, root, "employees").select(*employees.COLUMNS), k)
     save_text(best, render_line(*employees.COLUMNS, sep="|"), output, replace=True, single_file=True)
 
 
@@ -152,9 +153,9 @@ def run_product_category_lookup_from_files(spark: SparkSession, source: str, out
     save_text(described, _key_value("product_id", render_line("price", "description", sep=" ")), output, replace=True, complete_first=True)
 
 
-def run_top_paid_employees_from_files(spark: SparkSession, source: str, output: str) -> None:
-    """The three best-paid distinct records of employees.txt files, ascending, one file."""
-    best = landed.top_paid_from_lines(read_lines(spark, source))
+def run_top_paid_employees_from_files(spark: SparkSession, source: str, output: str, k: int = landed.TOP_PAID_K) -> None:
+    """The k best-paid distinct records of employees.txt files, ascending, one file."""
+    best = landed.top_paid_from_lines(read_lines(spark, source), k)
     save_text(best, render_line(*employees.COLUMNS, sep="|"), output, replace=True, single_file=True, complete_first=True)
 
 
@@ -163,7 +164,7 @@ def run_sparse_matrix_multiply_from_files(spark: SparkSession, source: str, outp
     save_text(landed.product_from_lines(read_lines(spark, source)), _matrix_line(), output, replace=False)
 
 
-def run_top_fantasy_movies_from_files(spark: SparkSession, source: str, output: str) -> None:
-    """``title<TAB>average`` of the ten best Fantasy films of '::' files, ascending, one file."""
-    best = landed.top_fantasy_from_lines(read_lines(spark, source))
+def run_top_fantasy_movies_from_files(spark: SparkSession, source: str, output: str, k: int = landed.TOP_FANTASY_K) -> None:
+    """``title<TAB>average`` of the k best Fantasy films of '::' files, ascending, one file."""
+    best = landed.top_fantasy_from_lines(read_lines(spark, source), k)
     save_text(best, render_line("title", "average"), output, replace=True, single_file=True, complete_first=True)

@@ -99,3 +99,19 @@ def test_untrimmed_genre_job_refuses_existing_output(spark, scratch):
     assert "Fantasy 4" in read_output(out) and " Fantasy 1" in read_output(out)
     with pytest.raises(Exception):
         jobs.run_genre_count_untrimmed(spark, root, out)
+
+
+def test_command_line_runs_a_job_with_k(spark, scratch):
+    from tallyframe.__main__ import JOBS, main
+
+    assert {"top_fantasy_movies", "genre_count_from_files", "product_category_joins"} <= set(JOBS)
+    root = os.path.join(scratch, "tables")
+    _films(spark).write.parquet(os.path.join(root, "movies.parquet"))
+    # Made-up ratings: film 5 averages 5.0, film 3 averages 4.0.
+    spark.createDataFrame(
+        [(1, 3, 4.0, None), (2, 5, 5.0, None), (3, 1, 1.0, None)],
+        "user_id long, movie_id long, rating double, rated_at timestamp",
+    ).write.parquet(os.path.join(root, "ratings.parquet"))
+    out = os.path.join(scratch, "out")
+    main(["top_fantasy_movies", root, out, "--k", "2"])
+    assert read_output(out) == ["Glass Forest, The (2001)\t4.0", "Unseen (2004)\t5.0"]
