@@ -15,7 +15,7 @@ from tallyframe.functions.dates import utc_day, weekday_label
 from tallyframe.operators.aggregates import nonzero_totals, repeated_rows
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
 from tallyframe.operators.relational import join_dimension
-from tallyframe.operators.sketches import approx_distinct, approx_median
+from tallyframe.operators.sketches import approx_distinct, approx_group_medians
 from tallyframe.operators.tags import explode_tags, has_tag, tag_count
 from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
@@ -164,9 +164,7 @@ def genre_medians(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """``genre, n, median`` with an approximate median of each genre's ratings."""
     rated = ratings.filter(F.col("rating").isNotNull()).select("movie_id", "rating")
     per_genre = join_dimension(rated, film_genres(movies), "movie_id")
-    return per_genre.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n"), approx_median("rating").alias("median")
-    )
+    return approx_group_medians(per_genre, ["genre"], "rating")
 
 
 def genre_counts(movies: DataFrame, trim: bool = True) -> DataFrame:

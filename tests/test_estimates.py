@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.words import word_count
@@ -34,8 +35,9 @@ def test_estimated_top_words_are_within_bounds(spark, data_dir):
     assert [r.rank for r in got] == list(range(1, 21))
 
 
-def test_genre_medians_lie_in_the_middle_rank_band(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_genre_medians_lie_in_the_middle_rank_band(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     m, r = spark.read.parquet(f"{root}/movies.parquet"), spark.read.parquet(f"{root}/ratings.parquet")
     medians = {x.genre: (x.n, x.median) for x in movies.genre_medians(m, r).collect()}
     rated = r.filter(F.col("rating").isNotNull()).join(movies.film_genres(m), "movie_id")
