@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import java_strip
-from tallyframe.operators.relational import all_join_kinds, join_dimension, lookup
+from tallyframe.operators.relational import DEFAULT_BROADCAST_ROWS, all_join_kinds, has_at_most, join_dimension, lookup
 from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
@@ -79,8 +79,10 @@ def code_issues(products: DataFrame, categories: DataFrame) -> DataFrame:
         java_strip("code").alias("_padded"),
         F.upper(java_strip("code")).alias("_cased"),
     )
+    # The three key sets are each at most as large as the distinct codes, so one bound covers all.
+    small = has_at_most(known, DEFAULT_BROADCAST_ROWS)
     for dim, key in ((exact, "_exact"), (padded, "_padded"), (cased, "_cased")):
-        facts = join_dimension(facts, dim, key, "left")
+        facts = facts.join(F.broadcast(dim) if small else dim, key, "left")
     issue = (
         F.when(F.col("code").isNull(), "missing")
         .when(F.col("_is_exact"), "exact")
