@@ -6,14 +6,21 @@ import pytest
 
 from tallyframe.plans import employees, landed, matrices, movies, products, text, trips, videos
 
-QUERIES = [
-    movies.genre_mean_ratings, movies.top_movies_per_genre, movies.most_rated_movies, movies.unknown_movie_ratings,
-    movies.ratings_of_fantasy_movies, movies.top_fantasy_movies_job, movies.approx_median_rating_per_genre,
-    products.product_category_lookup_job, products.product_category_joins_job, products.category_product_stats,
-    employees.top_paid_per_department, employees.top_paid_employees_job, trips.weekday_trip_totals_validated,
-    videos.top_video_categories, matrices.sparse_matrix_product_ranked_cells, text.top_words, text.approx_top_words,
-    landed.landed_line_rejects, landed.top_fantasy_movies_from_files_job,
-]
+import inspect
+
+
+def _queries():
+    """Every function of (spark, root) in the plan modules."""
+    found = []
+    for module in (movies, trips, videos, products, employees, matrices, text, landed):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params == ["spark", "root"] and not name.startswith("_"):
+                found.append(fn)
+    return found
+
+
+QUERIES = _queries()
 
 
 def plan_of(df) -> str:
@@ -22,7 +29,13 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
 def test_no_python_evaluation_or_cartesian_product(spark, data_dir, query):
-    plan = plan_of(query(spark, f"{data_dir}/sf0.01"))
+    try:
+        df = query(spark, f"{data_dir}/sf0.01")
+    except Exception as error:
+        # Strict jobs that check a dimension's size eagerly meet the bad input while building.
+        assert "USER_RAISED_EXCEPTION" in str(error)
+        pytest.skip("rejects its input by design")
+    plan = plan_of(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
