@@ -15,7 +15,7 @@ from tallyframe.functions.dates import utc_day, weekday_label
 from tallyframe.operators.aggregates import nonzero_totals, repeated_rows
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
 from tallyframe.operators.relational import join_dimension
-from tallyframe.operators.sketches import approx_distinct, approx_group_medians
+from tallyframe.operators.sketches import approx_group_distinct, approx_group_medians
 from tallyframe.operators.tags import explode_tags, has_tag, tag_count
 from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
@@ -155,9 +155,8 @@ def distinct_raters(ratings: DataFrame) -> DataFrame:
 
 def approx_raters(ratings: DataFrame) -> DataFrame:
     """``movie_id, raters, n`` with ``raters`` from a HyperLogLog sketch per film."""
-    return ratings.groupBy("movie_id").agg(
-        approx_distinct("user_id").alias("raters"), F.count(F.lit(1)).alias("n")
-    )
+    estimates = approx_group_distinct(ratings, ["movie_id"], "user_id")
+    return estimates.select("movie_id", F.col("distinct").alias("raters"), "n")
 
 
 def genre_medians(movies: DataFrame, ratings: DataFrame) -> DataFrame:
