@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_day, weekday_label
+from tallyframe.operators.arrival import late_rows, lateness_bands
 from tallyframe.operators.aggregates import nonzero_totals, repeated_rows
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
 from tallyframe.operators.relational import join_dimension
@@ -25,6 +26,8 @@ TOP_FANTASY_K = 10
 TOP_PER_GENRE_K = 5
 MOST_RATED_K = 10
 MOST_ACTIVE_K = 10
+# A rating stored more than this many seconds behind the latest earlier rating is late.
+LATE_RATING_SECONDS = 86_400
 
 
 def _movies(spark: SparkSession, root: str) -> DataFrame:
@@ -206,6 +209,21 @@ def year_means(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def late_ratings(ratings: DataFrame, min_late_seconds: float = LATE_RATING_SECONDS) -> DataFrame:
+    """Ratings stored more than ``min_late_seconds`` behind the latest rating stored before them.
+
+    ``user_id, movie_id, rating, rated_at, latest_before, late_seconds, file_name,
+    row_index``. ``ratings`` must be read straight from its Parquet files: storage order
+    (files by path, rows by position) is the order the feed delivered them.
+    """
+    return late_rows(ratings, "rated_at", ["user_id", "movie_id", "rating"], min_late_seconds)
+
+
+def rating_lateness(ratings: DataFrame) -> DataFrame:
+    """``max_delay_seconds, rows, kept_share``: ratings a watermark of each delay would drop and keep."""
+    return lateness_bands(ratings, "rated_at")
+
+
 # --- queries over a folder of tables -----------------------------------------------------
 
 
@@ -316,6 +334,16 @@ def movie_year_means(spark: SparkSession, root: str) -> DataFrame:
     return year_means(_movies(spark, root), _ratings(spark, root))
 
 
+def late_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings that arrived more than a day behind the stream, with how late each was."""
+    return late_ratings(_ratings(spark, root))
+
+
+def rating_lateness_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Share of ratings a streaming watermark of 1 minute to 30 days would keep."""
+    return rating_lateness(_ratings(spark, root))
+
+
 def genre_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Films per stripped genre over every film row, in genre order."""
     return genre_counts(_movies(spark, root), trim=True).orderBy("genre")

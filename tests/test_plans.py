@@ -68,3 +68,10 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = movies.most_active_raters(spark, f"{data_dir}/sf0.01")
     plan = plan_of(df)
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
+
+
+def test_lateness_streams_the_facts_without_a_shuffle(spark, data_dir):
+    plan = plan_of(movies.late_rating_report(spark, f"{data_dir}/sf0.01"))
+    assert "MapInPandas" in plan and "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+    assert "Exchange SinglePartition" not in plan
