@@ -8,6 +8,7 @@ configure the RocksDB state store provider.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,6 +25,9 @@ from tallyframe.session import checkpoint_root
 LOGIC_VERSION = 2
 # Files taken per micro-batch, so a large backlog is processed in bounded batches.
 DEFAULT_FILES_PER_BATCH = 1000
+# Every this many micro-batches the latest value per key is written as a snapshot, so the
+# current result is read from one snapshot and fewer than this many batch folders.
+SNAPSHOT_EVERY = 10
 
 
 def stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
@@ -33,9 +37,50 @@ def stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, st
     return f"{base}/checkpoint", f"{base}/published"
 
 
-def _publisher(published: str) -> Callable[[DataFrame, int], None]:
+def snapshot_folder(published: str) -> str:
+    """Where snapshots of the published updates go: ``<published>-snapshots/upto=<batch id>``."""
+    return f"{published.rstrip('/')}-snapshots"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the values of its latest update and that update's batch id."""
+    latest = [F.max_by(v, "batch_id").alias(v) for v in values]
+    return updates.groupBy(*keys).agg(*latest, F.max("batch_id").alias("batch_id"))
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The batch id of the newest snapshot, from the folder listing alone (no data read)."""
+    found = _read_or_none(spark, snapshots)
+    if found is None:
+        return None
+    ids = [int(m.group(1)) for path in found.inputFiles() if (m := re.search(r"/upto=([0-9]+)/", path))]
+    return max(ids) if ids else None
+
+
+def _publisher(published: str, keys: Sequence[str], snapshot_every: int) -> Callable[[DataFrame, int], None]:
+    snapshots = snapshot_folder(published)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
+        if not keys or (batch_id + 1) % snapshot_every:
+            return
+        # The previous snapshot plus the batches since; without it, every batch so far. A
+        # replayed batch rewrites the same snapshot.
+        spark = batch.sparkSession
+        values = [c for c in batch.columns if c not in keys]
+        updates = spark.read.parquet(published).filter(F.col("batch_id") <= batch_id)
+        previous = _read_or_none(spark, f"{snapshots}/upto={batch_id - snapshot_every}")
+        if previous is not None:
+            recent = updates.filter(F.col("batch_id") > batch_id - snapshot_every)
+            updates = previous.unionByName(recent.select(*previous.columns))
+        _latest_per_key(updates, keys, values).write.mode("overwrite").parquet(f"{snapshots}/upto={batch_id}")
 
     return publish
 
@@ -48,12 +93,15 @@ def run_stream(
     published: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
     file_pattern: str | None = None,
+    keys: Sequence[str] = (),
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Process every Parquet file now in folder ``source`` (resuming from ``checkpoint``) and stop.
 
     ``file_pattern`` restricts the files read, e.g. to one table of a folder of tables.
     ``build`` turns the stream of source rows into a grouped aggregate; its updated
-    groups are published after each micro-batch.
+    groups are published after each micro-batch. With the aggregate's ``keys`` given, a
+    snapshot of the latest value per key is also written every ``snapshot_every`` batches.
     """
     batch_reader = spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read
     schema = batch_reader.parquet(source).schema
@@ -66,7 +114,7 @@ def run_stream(
         build(reader.parquet(source))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publisher(published))
+        .foreachBatch(_publisher(published, list(keys), snapshot_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -74,11 +122,18 @@ def run_stream(
 
 
 def latest_values(spark: SparkSession, published: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    """Per key, the values published by the latest batch that updated it."""
-    try:
-        updates = spark.read.parquet(published)
-    except AnalysisException:
+    """Per key, the values published by the latest batch that updated it.
+
+    Reads the newest snapshot and only the batch folders after it (a partition filter on
+    ``batch_id``), or every batch when there is no snapshot yet.
+    """
+    updates = _read_or_none(spark, published)
+    if updates is None:
         return spark.createDataFrame([], schema)
+    upto = _latest_snapshot(spark, snapshot_folder(published))
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshot_folder(published)}/upto={upto}")
+        updates = base.unionByName(updates.filter(F.col("batch_id") > upto).select(*base.columns))
     return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
@@ -108,7 +163,9 @@ def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over ``text_lines`` kept up to date as files arrive; returns the current counts."""
     source = root.rstrip("/")
     checkpoint, published = stream_folders(spark, "word_count", f"{source}/text_lines.parquet")
-    run_stream(spark, source, word_count_stream, checkpoint, published, file_pattern="text_lines.parquet")
+    run_stream(
+        spark, source, word_count_stream, checkpoint, published, file_pattern="text_lines.parquet", keys=["word"]
+    )
     return latest_values(spark, published, ["word"], ["n"], "word string, n bigint")
 
 
@@ -116,7 +173,9 @@ def streaming_weekday_trip_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lenient weekday trip totals over ``trips`` kept up to date; late reports still count."""
     source = root.rstrip("/")
     checkpoint, published = stream_folders(spark, "weekday_trip_totals", f"{source}/trips.parquet")
-    run_stream(spark, source, trip_totals_stream, checkpoint, published, file_pattern="trips.parquet")
+    run_stream(
+        spark, source, trip_totals_stream, checkpoint, published, file_pattern="trips.parquet", keys=["base", "weekday"]
+    )
     return latest_values(
         spark, published, ["base", "weekday"], ["trips", "vehicles"],
         "base string, weekday string, trips bigint, vehicles bigint",
@@ -127,6 +186,8 @@ def streaming_movie_rating_means(spark: SparkSession, root: str) -> DataFrame:
     """Running rating count and mean per film id over ``ratings``."""
     source = root.rstrip("/")
     checkpoint, published = stream_folders(spark, "movie_rating_means", f"{source}/ratings.parquet")
-    run_stream(spark, source, movie_rating_means_stream, checkpoint, published, file_pattern="ratings.parquet")
+    run_stream(
+        spark, source, movie_rating_means_stream, checkpoint, published, file_pattern="ratings.parquet", keys=["movie_id"]
+    )
     state = latest_values(spark, published, ["movie_id"], ["n", "total"], "movie_id bigint, n bigint, total double")
     return state.select("movie_id", "n", (F.col("total") / F.col("n")).alias("average"))
