@@ -13,9 +13,10 @@ would drop, which is the sign that those rows must be filtered before the stream
 The running maximum is computed without shuffling the rows. One small row per file split
 holds its latest event time; a prefix maximum over those (one row per split, a few hundred
 thousand at most for a very large table) gives each split the latest event time stored
-before it. That table joins onto the rows (broadcast when proven small, else a shuffle on
-the split key, which keeps each split in one task), and a vectorised pass over each task's
-rows, ordered by split and row, carries the running maximum across Arrow batches.
+before it and a number in storage order. That table joins onto the rows (broadcast when
+proven small, else a shuffle on the split key, which keeps each split in one task), and a
+vectorised pass over each task's rows, ordered by split number and row, carries the running
+maximum across Arrow batches.
 """
 
 from __future__ import annotations
@@ -56,21 +57,34 @@ def _positioned(df: DataFrame, event_time: str, keep: Sequence[str]) -> DataFram
     )
 
 
-def _with_split_before(rows: DataFrame) -> DataFrame:
-    """Rows with ``_before``: the latest event time stored in earlier file splits."""
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+def _split_table(rows: DataFrame) -> DataFrame:
+    """One row per file split: ``_file, _block``, its number ``_split`` in storage order and
+    ``_before``, the latest event time stored in earlier splits."""
+    checkpoint_root(rows.sparkSession)
+    in_order = Window.orderBy("_file", "_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         rows.groupBy("_file", "_block")
         .agg(F.max("_event").alias("_split_latest"))
-        .select("_file", "_block", F.max("_split_latest").over(earlier).alias("_before"))
+        .select(
+            "_file",
+            "_block",
+            F.row_number().over(in_order).alias("_split"),
+            F.max("_split_latest").over(earlier).alias("_before"),
+        )
     )
-    # Written once to the shared checkpoint folder: the size check and the join then read
+    # Written once to the shared checkpoint folder: the size check and the joins then read
     # the small table instead of scanning the facts again.
-    splits = splits.checkpoint(eager=True)
-    joined = join_dimension(rows, splits, ["_file", "_block"])
-    return joined.sortWithinPartitions("_file", "_block", "_row")
+    return splits.checkpoint(eager=True)
+
+
+def _with_split_before(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Rows with their split number and ``_before``, each task's rows in storage order.
+
+    Only numbers go on to Python: the split number stands for the file path.
+    """
+    joined = join_dimension(rows, splits.select("_file", "_block", "_split", "_before"), ["_file", "_block"])
+    return joined.drop("_file", "_block").sortWithinPartitions("_split", "_row")
 
 
 def _running_latest(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -85,11 +99,10 @@ def _running_latest(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFr
             continue
         event = pdf["_event"].fillna(_NO_TIME).astype(np.int64).to_numpy()
         before = pdf["_before"].fillna(_NO_TIME).astype(np.int64).to_numpy()
-        files = pdf["_file"].to_numpy()
-        blocks = pdf["_block"].to_numpy()
+        split = pdf["_split"].to_numpy()
         starts = np.ones(len(pdf), dtype=bool)
-        starts[1:] = (files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])
-        continues = key == (files[0], blocks[0])
+        starts[1:] = split[1:] != split[:-1]
+        continues = key == split[0]
         starts[0] = not continues
         segment = np.cumsum(starts)
         # Latest time before each segment: earlier splits, or the carried maximum when the
@@ -100,7 +113,7 @@ def _running_latest(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFr
         latest_in = pd.Series(event).groupby(segment).cummax()
         previous = latest_in.groupby(segment).shift(1).fillna(_NO_TIME).astype(np.int64).to_numpy()
         latest_before = np.maximum(previous, initial)
-        key = (files[-1], blocks[-1])
+        key = split[-1]
         carried = max(int(latest_before[-1]), int(event[-1]))
         yield pdf, event, latest_before
 
@@ -119,14 +132,16 @@ def late_rows(
     position is known. Rows without an event time are never late.
     """
     keep = list(keep)
-    rows = _with_split_before(_positioned(df, event_time, keep))
+    positioned = _positioned(df, event_time, keep)
+    splits = _split_table(positioned)
+    rows = _with_split_before(positioned, splits)
     kept_fields = [df.schema[name] for name in keep]
     schema = StructType(
         kept_fields
         + [
             StructField("_event", LongType()),
             StructField("_latest", LongType()),
-            StructField("_file", rows.schema["_file"].dataType),
+            StructField("_split", LongType()),
             StructField("_row", LongType()),
         ]
     )
@@ -137,13 +152,15 @@ def late_rows(
             late = (event != _NO_TIME) & (latest_before != _NO_TIME) & (latest_before - event > threshold)
             if not late.any():
                 continue
-            out = pdf.loc[late, keep + ["_file", "_row"]].copy()
+            out = pdf.loc[late, keep + ["_split", "_row"]].copy()
             out["_event"] = event[late]
             out["_latest"] = latest_before[late]
             yield out[[field.name for field in schema.fields]]
 
     found = rows.mapInPandas(emit, schema)
-    return found.select(
+    # Split numbers back to file names: the split table is small, the late rows need not be.
+    named = join_dimension(found, splits.select("_split", "_file"), "_split")
+    return named.select(
         *keep,
         F.timestamp_micros("_event").alias(event_time),
         F.timestamp_micros("_latest").alias("latest_before"),
@@ -161,7 +178,8 @@ def lateness_bands(df: DataFrame, event_time: str, bands: Sequence[int] = LATENE
     counts its own rows, so only one small row per task and band is shuffled.
     """
     limits = sorted(int(b) for b in bands)
-    rows = _with_split_before(_positioned(df, event_time, []))
+    positioned = _positioned(df, event_time, [])
+    rows = _with_split_before(positioned, _split_table(positioned))
     schema = StructType(
         [StructField("max_delay_seconds", LongType()), StructField("rows", LongType()), StructField("timed", LongType())]
     )
