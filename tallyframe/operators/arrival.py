@@ -65,12 +65,19 @@ def _split_table(rows: DataFrame) -> DataFrame:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         rows.groupBy("_file", "_block")
-        .agg(F.max("_event").alias("_split_latest"))
+        .agg(
+            F.max("_event").alias("_split_latest"),
+            F.min_by("_event", "_row").alias("_first"),
+            F.max_by("_event", "_row").alias("_last"),
+        )
         .select(
             "_file",
             "_block",
             F.row_number().over(in_order).alias("_split"),
             F.max("_split_latest").over(earlier).alias("_before"),
+            # Event times of the rows stored just before and just after this split.
+            F.lag("_last").over(in_order).alias("_prev_last"),
+            F.lead("_first").over(in_order).alias("_next_first"),
         )
     )
     # Written once to the shared checkpoint folder: the size check and the joins then read
@@ -78,12 +85,14 @@ def _split_table(rows: DataFrame) -> DataFrame:
     return splits.checkpoint(eager=True)
 
 
-def _with_split_before(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    """Rows with their split number and ``_before``, each task's rows in storage order.
+def _with_split_before(rows: DataFrame, splits: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Rows with their split number, ``_before`` and ``extra`` split columns, each task's
+    rows in storage order.
 
     Only numbers go on to Python: the split number stands for the file path.
     """
-    joined = join_dimension(rows, splits.select("_file", "_block", "_split", "_before"), ["_file", "_block"])
+    wanted = splits.select("_file", "_block", "_split", "_before", *extra)
+    joined = join_dimension(rows, wanted, ["_file", "_block"])
     return joined.drop("_file", "_block").sortWithinPartitions("_split", "_row")
 
 
@@ -97,7 +106,7 @@ def _running_latest(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFr
     for pdf in batches:
         if pdf.empty:
             continue
-        event = pdf["_event"].fillna(_NO_TIME).astype(np.int64).to_numpy()
+        event = _event_micros(pdf)
         before = pdf["_before"].fillna(_NO_TIME).astype(np.int64).to_numpy()
         split = pdf["_split"].to_numpy()
         starts = np.ones(len(pdf), dtype=bool)
@@ -118,6 +127,114 @@ def _running_latest(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFr
         yield pdf, event, latest_before
 
 
+def _event_micros(pdf: pd.DataFrame) -> np.ndarray:
+    return pdf["_event"].fillna(_NO_TIME).astype(np.int64).to_numpy()
+
+
+def _with_neighbours(held, tail, following) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """Event micros of each row of ``held`` and of the rows stored just before and after it.
+
+    ``tail`` is (split, event) of the last row of the batch before, ``following`` the next
+    batch; rows at a split's edge take their neighbour from the split table.
+    """
+    pdf, event, split = held
+    n = len(event)
+    prev = np.full(n, _NO_TIME, dtype=np.int64)
+    nxt = np.full(n, _NO_TIME, dtype=np.int64)
+    prev[1:] = event[:-1]
+    nxt[:-1] = event[1:]
+    same_prev = np.zeros(n, dtype=bool)
+    same_next = np.zeros(n, dtype=bool)
+    same_prev[1:] = split[1:] == split[:-1]
+    same_next[:-1] = split[:-1] == split[1:]
+    if tail is not None and tail[0] == split[0]:
+        prev[0], same_prev[0] = tail[1], True
+    if following is not None and following[2][0] == split[-1]:
+        nxt[-1], same_next[-1] = following[1][0], True
+    prev_last = pdf["_prev_last"].fillna(_NO_TIME).astype(np.int64).to_numpy()
+    next_first = pdf["_next_first"].fillna(_NO_TIME).astype(np.int64).to_numpy()
+    return pdf, event, np.where(same_prev, prev, prev_last), np.where(same_next, nxt, next_first)
+
+
+def _neighbour_times(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """For batches ordered by split and row: each row's event micros and its neighbours'.
+
+    One batch is held back, so the last row of a batch can see the first row of the next.
+    """
+    held = None
+    tail = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        current = (pdf, _event_micros(pdf), pdf["_split"].to_numpy())
+        if held is not None:
+            yield _with_neighbours(held, tail, current)
+            tail = (held[2][-1], held[1][-1])
+        held = current
+    if held is not None:
+        yield _with_neighbours(held, tail, None)
+
+
+def ahead_rows(
+    df: DataFrame,
+    event_time: str,
+    keep: Sequence[str],
+    min_ahead_seconds: float = 604_800,
+) -> DataFrame:
+    """Rows of a file-backed table stamped more than ``min_ahead_seconds`` ahead of both the
+    rows stored just before and just after them.
+
+    Such rows push a watermark forward and make the rows after them late. A neighbour
+    without an event time (or none, at either end of the table) is not compared; a row
+    with no timed neighbour is not reported. Returns ``keep...``, ``event_time``,
+    ``previous_at``, ``next_at``, ``ahead_seconds`` (the smaller lead over a timed
+    neighbour), ``file_name`` and ``row_index``. ``df`` must be read straight from
+    Parquet files.
+    """
+    keep = list(keep)
+    positioned = _positioned(df, event_time, keep)
+    splits = _split_table(positioned)
+    rows = _with_split_before(positioned, splits, ["_prev_last", "_next_first"])
+    schema = StructType(
+        [df.schema[name] for name in keep]
+        + [StructField(name, LongType()) for name in ("_event", "_prev", "_next", "_split", "_row")]
+    )
+    threshold = int(round(min_ahead_seconds * _MICROS))
+
+    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf, event, prev, nxt in _neighbour_times(batches):
+            timed = event != _NO_TIME
+            known_prev = timed & (prev != _NO_TIME)
+            known_next = timed & (nxt != _NO_TIME)
+            lead_prev = np.subtract(event, prev, out=np.zeros_like(event), where=known_prev)
+            lead_next = np.subtract(event, nxt, out=np.zeros_like(event), where=known_next)
+            ahead = (
+                (known_prev | known_next)
+                & (~known_prev | (lead_prev > threshold))
+                & (~known_next | (lead_next > threshold))
+            )
+            if not ahead.any():
+                continue
+            out = pdf.loc[ahead, keep + ["_split", "_row"]].copy()
+            out["_event"] = event[ahead]
+            out["_prev"] = np.where(prev[ahead] == _NO_TIME, None, prev[ahead])
+            out["_next"] = np.where(nxt[ahead] == _NO_TIME, None, nxt[ahead])
+            yield out[[field.name for field in schema.fields]]
+
+    found = rows.mapInPandas(emit, schema)
+    named = join_dimension(found, splits.select("_split", "_file"), "_split")
+    leads = [(F.col("_event") - F.col(side)) / F.lit(_MICROS) for side in ("_prev", "_next")]
+    return named.select(
+        *keep,
+        F.timestamp_micros("_event").alias(event_time),
+        F.timestamp_micros("_prev").alias("previous_at"),
+        F.timestamp_micros("_next").alias("next_at"),
+        F.least(*leads).alias("ahead_seconds"),
+        F.regexp_extract("_file", r"([^/]*)$", 1).alias("file_name"),
+        F.col("_row").alias("row_index"),
+    )
+
+
 def late_rows(
     df: DataFrame,
     event_time: str,

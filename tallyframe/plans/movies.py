@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_day, weekday_label
-from tallyframe.operators.arrival import late_rows, lateness_bands
+from tallyframe.operators.arrival import ahead_rows, late_rows, lateness_bands
 from tallyframe.operators.aggregates import nonzero_totals, repeated_rows
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
 from tallyframe.operators.relational import join_dimension
@@ -28,6 +28,8 @@ MOST_RATED_K = 10
 MOST_ACTIVE_K = 10
 # A rating stored more than this many seconds behind the latest earlier rating is late.
 LATE_RATING_SECONDS = 86_400
+# A rating stamped more than this many seconds ahead of both stored neighbours is ahead.
+AHEAD_RATING_SECONDS = 604_800
 
 
 def _movies(spark: SparkSession, root: str) -> DataFrame:
@@ -219,6 +221,15 @@ def late_ratings(ratings: DataFrame, min_late_seconds: float = LATE_RATING_SECON
     return late_rows(ratings, "rated_at", ["user_id", "movie_id", "rating"], min_late_seconds)
 
 
+def ratings_ahead(ratings: DataFrame, min_ahead_seconds: float = AHEAD_RATING_SECONDS) -> DataFrame:
+    """Ratings stamped more than ``min_ahead_seconds`` ahead of both stored neighbours.
+
+    ``user_id, movie_id, rating, rated_at, previous_at, next_at, ahead_seconds, file_name,
+    row_index``; ``ratings`` must be read straight from its Parquet files.
+    """
+    return ahead_rows(ratings, "rated_at", ["user_id", "movie_id", "rating"], min_ahead_seconds)
+
+
 def rating_lateness(ratings: DataFrame) -> DataFrame:
     """``max_delay_seconds, rows, kept_share``: ratings a watermark of each delay would drop and keep."""
     return lateness_bands(ratings, "rated_at")
@@ -339,6 +350,12 @@ def late_rating_report(spark: SparkSession, root: str) -> DataFrame:
     return late_ratings(_ratings(spark, root))
 
 
+def ratings_ahead_of_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings stamped over a week ahead of the ratings stored around them: the rows that
+    push a watermark forward, to be filtered before a stream."""
+    return ratings_ahead(_ratings(spark, root))
+
+
 def rating_lateness_bands(spark: SparkSession, root: str) -> DataFrame:
     """Share of ratings a streaming watermark of 1 minute to 30 days would keep."""
     return rating_lateness(_ratings(spark, root))

@@ -53,6 +53,41 @@ def model_bands(paths: list[str]) -> dict[int, tuple[int, float]]:
     return bands
 
 
+def model_ahead(paths: list[str], min_ahead_seconds: float) -> set[tuple]:
+    """Rows stamped more than the limit ahead of every timed neighbour in storage order."""
+    stored = []
+    for path in sorted(paths):
+        for row_index, row in enumerate(pq.read_table(path).to_pylist()):
+            stored.append((os.path.basename(path), row_index, row))
+    ahead = set()
+    for j, (name, row_index, row) in enumerate(stored):
+        when = row["rated_at"]
+        if when is None:
+            continue
+        prev = stored[j - 1][2]["rated_at"] if j > 0 else None
+        nxt = stored[j + 1][2]["rated_at"] if j + 1 < len(stored) else None
+        known = [t for t in (prev, nxt) if t is not None]
+        if known and all((when - t).total_seconds() > min_ahead_seconds for t in known):
+            ahead.add((
+                name, row_index, row["user_id"], row["movie_id"], row["rating"], micros(when),
+                micros(prev) if prev else None, micros(nxt) if nxt else None,
+            ))
+    return ahead
+
+
+def spark_ahead(df) -> set[tuple]:
+    timed = df.select(
+        "file_name", "row_index", "user_id", "movie_id", "rating", "ahead_seconds",
+        *[F.unix_micros(c).alias(c) for c in ("rated_at", "previous_at", "next_at")],
+    )
+    found = set()
+    for r in timed.collect():
+        leads = [(r.rated_at - t) / 1e6 for t in (r.previous_at, r.next_at) if t is not None]
+        assert r.ahead_seconds == min(leads)
+        found.add((r.file_name, r.row_index, r.user_id, r.movie_id, r.rating, r.rated_at, r.previous_at, r.next_at))
+    return found
+
+
 def spark_late(df) -> set[tuple]:
     timed = df.select(
         "file_name", "row_index", "user_id", "movie_id", "rating",
@@ -86,8 +121,10 @@ def made_up_feed(folder: str) -> list[str]:
                 when -= dt.timedelta(days=3, seconds=i)
             if i % 29 == 11:
                 when = None
-            if i % 41 == 40:
+            if i % 41 == 40 or i % 53 == 52:
                 when = start + dt.timedelta(days=9)
+            if i % 53 == 51:
+                when = None
             rows.append({"user_id": i % 9, "movie_id": i % 13, "rating": (i % 10) / 2 or None, "rated_at": when})
             if i % 23 == 0:
                 rows.append(dict(rows[-1]))
@@ -145,3 +182,18 @@ def test_late_rating_report_matches_model(spark, data_dir, scale):
     got = spark_late(movies.late_rating_report(spark, root))
     assert got == model_late([path], movies.LATE_RATING_SECONDS)
     check_bands(movies.rating_lateness_bands(spark, root), model_bands([path]))
+
+
+def test_ahead_rows_match_model_across_files_splits_and_batches(spark, scratch, small_splits):
+    paths = made_up_feed(scratch)
+    ratings = spark.read.parquet(scratch)
+    for threshold in (0, 86_400, 604_800):
+        assert spark_ahead(movies.ratings_ahead(ratings, threshold)) == model_ahead(paths, threshold)
+    assert model_ahead(paths, 604_800)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ratings_ahead_of_stream_matches_model(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    got = spark_ahead(movies.ratings_ahead_of_stream(spark, root))
+    assert got == model_ahead([f"{root}/ratings.parquet"], movies.AHEAD_RATING_SECONDS)

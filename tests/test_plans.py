@@ -70,8 +70,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
 
 
-def test_lateness_streams_the_facts_without_a_shuffle(spark, data_dir):
-    plan = plan_of(movies.late_rating_report(spark, f"{data_dir}/sf0.01"))
+@pytest.mark.parametrize("query", [movies.late_rating_report, movies.ratings_ahead_of_stream], ids=lambda q: q.__name__)
+def test_storage_order_passes_do_not_shuffle_the_facts(spark, data_dir, query):
+    plan = plan_of(query(spark, f"{data_dir}/sf0.01"))
     assert "MapInPandas" in plan and "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
     assert "Exchange SinglePartition" not in plan
