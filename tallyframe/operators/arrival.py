@@ -17,6 +17,10 @@ before it and a number in storage order. That table joins onto the rows (broadca
 proven small, else a shuffle on the split key, which keeps each split in one task), and a
 vectorised pass over each task's rows, ordered by split number and row, carries the running
 maximum across Arrow batches.
+
+Rows stamped far ahead of both stored neighbours are found the same way: the split table
+also holds the event times at each split's edges, and the pass holds back one Arrow batch
+so the last row of a batch can see the first row of the next.
 """
 
 from __future__ import annotations
@@ -58,8 +62,9 @@ def _positioned(df: DataFrame, event_time: str, keep: Sequence[str]) -> DataFram
 
 
 def _split_table(rows: DataFrame) -> DataFrame:
-    """One row per file split: ``_file, _block``, its number ``_split`` in storage order and
-    ``_before``, the latest event time stored in earlier splits."""
+    """One row per file split: ``_file, _block``, its number ``_split`` in storage order,
+    ``_before`` (the latest event time stored in earlier splits), and ``_prev_last`` and
+    ``_next_first`` (the event times of the rows stored just before and after it)."""
     checkpoint_root(rows.sparkSession)
     in_order = Window.orderBy("_file", "_block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
