@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tallyframe.operators.relational import join_dimension
+from tallyframe.operators.relational import DEFAULT_BROADCAST_ROWS, join_dimension
 from tallyframe.session import checkpoint_root
 
 # The batch functions below run in Python workers; shipping them by value means executors
@@ -90,14 +90,18 @@ def _split_table(rows: DataFrame) -> DataFrame:
     return splits.checkpoint(eager=True)
 
 
-def _with_split_before(rows: DataFrame, splits: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def _with_split_before(
+    rows: DataFrame, splits: DataFrame, extra: Sequence[str] = (), max_broadcast: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Rows with their split number, ``_before`` and ``extra`` split columns, each task's
     rows in storage order.
 
-    Only numbers go on to Python: the split number stands for the file path.
+    Only numbers go on to Python: the split number stands for the file path. With more
+    than ``max_broadcast`` splits the join shuffles on the split key instead, which still
+    brings every row of a split to one task.
     """
     wanted = splits.select("_file", "_block", "_split", "_before", *extra)
-    joined = join_dimension(rows, wanted, ["_file", "_block"])
+    joined = join_dimension(rows, wanted, ["_file", "_block"], max_rows=max_broadcast)
     return joined.drop("_file", "_block").sortWithinPartitions("_split", "_row")
 
 
@@ -185,6 +189,7 @@ def ahead_rows(
     event_time: str,
     keep: Sequence[str],
     min_ahead_seconds: float = 604_800,
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows of a file-backed table stamped more than ``min_ahead_seconds`` ahead of both the
     rows stored just before and just after them.
@@ -199,7 +204,7 @@ def ahead_rows(
     keep = list(keep)
     positioned = _positioned(df, event_time, keep)
     splits = _split_table(positioned)
-    rows = _with_split_before(positioned, splits, ["_prev_last", "_next_first"])
+    rows = _with_split_before(positioned, splits, ["_prev_last", "_next_first"], max_broadcast)
     schema = StructType(
         [df.schema[name] for name in keep]
         + [StructField(name, LongType()) for name in ("_event", "_prev", "_next", "_split", "_row")]
@@ -227,7 +232,7 @@ def ahead_rows(
             yield out[[field.name for field in schema.fields]]
 
     found = rows.mapInPandas(emit, schema)
-    named = join_dimension(found, splits.select("_split", "_file"), "_split")
+    named = join_dimension(found, splits.select("_split", "_file"), "_split", max_rows=max_broadcast)
     leads = [(F.col("_event") - F.col(side)) / F.lit(_MICROS) for side in ("_prev", "_next")]
     return named.select(
         *keep,
@@ -245,6 +250,7 @@ def late_rows(
     event_time: str,
     keep: Sequence[str],
     min_late_seconds: float = 86_400,
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows of a file-backed table arriving more than ``min_late_seconds`` behind the stream.
 
@@ -256,7 +262,7 @@ def late_rows(
     keep = list(keep)
     positioned = _positioned(df, event_time, keep)
     splits = _split_table(positioned)
-    rows = _with_split_before(positioned, splits)
+    rows = _with_split_before(positioned, splits, max_broadcast=max_broadcast)
     kept_fields = [df.schema[name] for name in keep]
     schema = StructType(
         kept_fields
@@ -281,7 +287,7 @@ def late_rows(
 
     found = rows.mapInPandas(emit, schema)
     # Split numbers back to file names: the split table is small, the late rows need not be.
-    named = join_dimension(found, splits.select("_split", "_file"), "_split")
+    named = join_dimension(found, splits.select("_split", "_file"), "_split", max_rows=max_broadcast)
     return named.select(
         *keep,
         F.timestamp_micros("_event").alias(event_time),
@@ -292,7 +298,12 @@ def late_rows(
     )
 
 
-def lateness_bands(df: DataFrame, event_time: str, bands: Sequence[int] = LATENESS_BANDS) -> DataFrame:
+def lateness_bands(
+    df: DataFrame,
+    event_time: str,
+    bands: Sequence[int] = LATENESS_BANDS,
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """``max_delay_seconds, rows, kept_share`` for each watermark delay in ``bands``.
 
     ``rows`` counts rows with an event time late by more than the delay; ``kept_share`` is
@@ -301,7 +312,7 @@ def lateness_bands(df: DataFrame, event_time: str, bands: Sequence[int] = LATENE
     """
     limits = sorted(int(b) for b in bands)
     positioned = _positioned(df, event_time, [])
-    rows = _with_split_before(positioned, _split_table(positioned))
+    rows = _with_split_before(positioned, _split_table(positioned), max_broadcast=max_broadcast)
     schema = StructType(
         [StructField("max_delay_seconds", LongType()), StructField("rows", LongType()), StructField("timed", LongType())]
     )

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators.arrival import LATENESS_BANDS
+from tallyframe.operators.arrival import LATENESS_BANDS, ahead_rows, late_rows, lateness_bands
 from tallyframe.plans import movies
 
 UTC = dt.timezone.utc
@@ -197,3 +197,30 @@ def test_ratings_ahead_of_stream_matches_model(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
     got = spark_ahead(movies.ratings_ahead_of_stream(spark, root))
     assert got == model_ahead([f"{root}/ratings.parquet"], movies.AHEAD_RATING_SECONDS)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Keep Spark from broadcasting small tables on its own statistics, then restore."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {key: spark.conf.get(key, None) for key in keys}
+    for key in keys:
+        spark.conf.set(key, "-1")
+    yield
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def test_many_splits_join_by_shuffle_with_the_same_results(spark, scratch, small_splits, no_automatic_broadcast):
+    paths = made_up_feed(scratch)
+    ratings = spark.read.parquet(scratch)
+    keep = ["user_id", "movie_id", "rating"]
+    late = late_rows(ratings, "rated_at", keep, 86_400, max_broadcast=1)
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "Exchange hashpartitioning(_file" in plan
+    assert spark_late(late) == model_late(paths, 86_400)
+    assert spark_ahead(ahead_rows(ratings, "rated_at", keep, 0, max_broadcast=1)) == model_ahead(paths, 0)
+    check_bands(lateness_bands(ratings, "rated_at", max_broadcast=1), model_bands(paths))
