@@ -199,7 +199,7 @@ def ahead_rows(
     with no timed neighbour is not reported. Returns ``keep...``, ``event_time``,
     ``previous_at``, ``next_at``, ``ahead_seconds`` (the smaller lead over a timed
     neighbour), ``file_name`` and ``row_index``. ``df`` must be read straight from
-    Parquet files.
+    Parquet files; as for ``late_rows``, a NaN in a kept floating column comes back as NULL.
     """
     keep = list(keep)
     positioned = _positioned(df, event_time, keep)
@@ -257,7 +257,8 @@ def late_rows(
     Returns ``keep...``, ``event_time``, ``latest_before`` (the latest event time stored
     before the row), ``late_seconds``, ``file_name`` and ``row_index`` (the row's place in
     its file). ``df`` must be read straight from Parquet files, so each row's stored
-    position is known. Rows without an event time are never late.
+    position is known. Rows without an event time are never late. The kept columns pass
+    through pandas, so a NaN in a kept floating column comes back as NULL.
     """
     keep = list(keep)
     positioned = _positioned(df, event_time, keep)
@@ -280,10 +281,10 @@ def late_rows(
             late = (event != _NO_TIME) & (latest_before != _NO_TIME) & (latest_before - event > threshold)
             if not late.any():
                 continue
-            out = pdf.loc[late, keep + ["_split", "_row"]].copy()
-            out["_event"] = event[late]
-            out["_latest"] = latest_before[late]
-            yield out[[field.name for field in schema.fields]]
+            columns = {name: pdf[name].to_numpy()[late] for name in keep + ["_split", "_row"]}
+            columns["_event"] = event[late]
+            columns["_latest"] = latest_before[late]
+            yield pd.DataFrame({field.name: columns[field.name] for field in schema.fields})
 
     found = rows.mapInPandas(emit, schema)
     # Split numbers back to file names: the split table is small, the late rows need not be.
