@@ -140,14 +140,8 @@ def made_up_feed(folder: str) -> list[str]:
     return paths
 
 
-@pytest.fixture
-def small_splits(spark):
-    """Split files into many small pieces and hand Python small batches, then restore."""
-    settings = {
-        "spark.sql.files.maxPartitionBytes": "600",
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
-    }
+def with_settings(spark, settings: dict[str, str]):
+    """Apply session settings for one test, then restore them."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -159,6 +153,26 @@ def small_splits(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Split files into many small pieces and hand Python small batches."""
+    yield from with_settings(spark, {
+        "spark.sql.files.maxPartitionBytes": "600",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    })
+
+
+@pytest.fixture
+def medium_splits(spark):
+    """Split a table of tens of thousands of rows into tens of pieces and batches."""
+    yield from with_settings(spark, {
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "400",
+    })
+
+
 def test_late_rows_match_model_across_files_splits_and_batches(spark, scratch, small_splits):
     paths = made_up_feed(scratch)
     ratings = spark.read.parquet(scratch)
@@ -201,17 +215,9 @@ def test_ratings_ahead_of_stream_matches_model(spark, data_dir, scale):
 
 @pytest.fixture
 def no_automatic_broadcast(spark):
-    """Keep Spark from broadcasting small tables on its own statistics, then restore."""
+    """Keep Spark from broadcasting small tables on its own statistics."""
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    before = {key: spark.conf.get(key, None) for key in keys}
-    for key in keys:
-        spark.conf.set(key, "-1")
-    yield
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    yield from with_settings(spark, {key: "-1" for key in keys})
 
 
 def test_many_splits_join_by_shuffle_with_the_same_results(spark, scratch, small_splits, no_automatic_broadcast):
@@ -224,3 +230,14 @@ def test_many_splits_join_by_shuffle_with_the_same_results(spark, scratch, small
     assert spark_late(late) == model_late(paths, 86_400)
     assert spark_ahead(ahead_rows(ratings, "rated_at", keep, 0, max_broadcast=1)) == model_ahead(paths, 0)
     check_bands(lateness_bands(ratings, "rated_at", max_broadcast=1), model_bands(paths))
+
+
+def test_real_ratings_in_many_splits_match_model(spark, data_dir, scratch, medium_splits):
+    # The sf0.01 ratings rewritten in small row groups, so splits and batches cut real data.
+    path = os.path.join(scratch, "ratings.parquet")
+    pq.write_table(pq.read_table(f"{data_dir}/sf0.01/ratings.parquet"), path, row_group_size=1500)
+    ratings = spark.read.parquet(path)
+    assert ratings.select("_metadata.file_block_start").distinct().count() > 10
+    assert spark_late(movies.late_ratings(ratings)) == model_late([path], movies.LATE_RATING_SECONDS)
+    assert spark_ahead(movies.ratings_ahead(ratings, 0)) == model_ahead([path], 0)
+    check_bands(movies.rating_lateness(ratings), model_bands([path]))
