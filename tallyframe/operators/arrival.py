@@ -225,11 +225,11 @@ def ahead_rows(
             )
             if not ahead.any():
                 continue
-            out = pdf.loc[ahead, keep + ["_split", "_row"]].copy()
-            out["_event"] = event[ahead]
-            out["_prev"] = np.where(prev[ahead] == _NO_TIME, None, prev[ahead])
-            out["_next"] = np.where(nxt[ahead] == _NO_TIME, None, nxt[ahead])
-            yield out[[field.name for field in schema.fields]]
+            columns = {name: pdf[name].to_numpy()[ahead] for name in keep + ["_split", "_row"]}
+            columns["_event"] = event[ahead]
+            columns["_prev"] = np.where(prev[ahead] == _NO_TIME, None, prev[ahead])
+            columns["_next"] = np.where(nxt[ahead] == _NO_TIME, None, nxt[ahead])
+            yield pd.DataFrame({field.name: columns[field.name] for field in schema.fields})
 
     found = rows.mapInPandas(emit, schema)
     named = join_dimension(found, splits.select("_split", "_file"), "_split", max_rows=max_broadcast)
