@@ -1,8 +1,9 @@
 """Token ids of documents in flat binary files, with constant-time access by document key.
 
-A shard is two files. ``.ids`` holds nothing but ids, little-endian unsigned 32-bit, document
-after document in ascending key order. ``.index`` holds the keys, where each document starts,
-and a minimal perfect hash from key to document with a stored fingerprint per key.
+A shard is two files. ``.ids`` holds nothing but ids, document after document in ascending key
+order, as little-endian unsigned numbers of 16 bits, or of 32 bits for vocabularies over 65,536
+entries. ``.index`` holds that width, the keys, where each document starts, and a minimal perfect
+hash from key to document with a stored fingerprint per key. Readers always return 32-bit ids.
 
 Tasks write files under names of their own attempt. A manifest table names the files of the
 attempts that succeeded, so files of a lost or repeated task are never read.
@@ -88,6 +89,7 @@ class TokenShard:
         with self.store.open_input_stream(f"{self.path}.index") as stream:
             saved = np.load(io.BytesIO(stream.read()))
         self.keys, self.has_key, self.starts = saved["keys"], saved["has_key"], saved["starts"]
+        self.width = int(saved["width"])
         self.first = saved["first"]  # the first document of each distinct key
         levels = [np.unpackbits(saved[f"level{k}"])[:n].astype(bool) for k, n in enumerate(saved["sizes"])]
         self.index = KeyIndex(levels, saved["fingerprints"], saved["positions"])
@@ -110,14 +112,15 @@ class TokenShard:
                 until = int(np.searchsorted(self.starts, self.starts[first] + BATCH_IDS))
                 until = min(last, max(first + 1, until - 1))
                 begin = int(self.starts[first])
-                block = payload.read_at(4 * (int(self.starts[until]) - begin), 4 * begin)
+                block = payload.read_at(self.width * (int(self.starts[until]) - begin), self.width * begin)
+                block = np.frombuffer(block, f"<u{self.width}").astype("<u4").tobytes()
                 for k in range(first, until):
                     a, b = int(self.starts[k]), int(self.starts[k + 1])
                     yield int(self.keys[k]) if self.has_key[k] else None, a, block[4 * (a - begin) : 4 * (b - begin)]
                 first = until
 
 
-def _save_index(stream, keys: list[int | None], lengths: list[int]) -> None:
+def _save_index(stream, keys: list[int | None], lengths: list[int], width: int) -> None:
     has_key = np.array([key is not None for key in keys], bool)
     values = np.array([key or 0 for key in keys], np.int64)
     distinct, first = np.unique(values[has_key], return_index=True)
@@ -125,7 +128,7 @@ def _save_index(stream, keys: list[int | None], lengths: list[int]) -> None:
     levels = {f"level{k}": np.packbits(level) for k, level in enumerate(index.levels)}
     buffer = io.BytesIO()
     np.savez(
-        buffer, keys=values, has_key=has_key, starts=np.cumsum([0, *lengths]), first=first + int((~has_key).sum()),
+        buffer, width=np.array(width), keys=values, has_key=has_key, starts=np.cumsum([0, *lengths]), first=first + int((~has_key).sum()),
         fingerprints=index.fingerprints, positions=index.positions, sizes=np.array([len(x) for x in index.levels], np.int64), **levels,
     )
     stream.write(buffer.getvalue())
@@ -140,7 +143,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     every worker, as must the path ``tokenizer``.
     """
     def write(batches):
-        encode, end = encoder(tokenizer, keeps_space).encode, struct.pack("<I", end_id)
+        vocabulary, end = encoder(tokenizer, keeps_space), struct.pack("<I", end_id)
+        width = 2 if max(end_id + 1, vocabulary.tokenizer.get_vocab_size()) <= 1 << 16 else 4
         task, keys, lengths = TaskContext.get(), [], []
         file = f"{folder}/shard-{task.partitionId():06d}-{task.taskAttemptId()}"
         store, path = open_store(file)
@@ -149,13 +153,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             payload = payload or store.open_output_stream(f"{path}.ids")
             keys += batch["doc_id"].to_pylist()
             for text in batch["text"]:
-                ids = encode(text.as_py()) + end
-                lengths.append(len(ids) // 4)
-                payload.write(ids)
+                ids = np.frombuffer(vocabulary.encode(text.as_py()) + end, "<u4")
+                lengths.append(len(ids))
+                payload.write(ids.astype(f"<u{width}").tobytes())
         if payload:
             payload.close()
             with store.open_output_stream(f"{path}.index") as stream:
-                _save_index(stream, keys, lengths)
+                _save_index(stream, keys, lengths, width)
             known = [key for key in keys if key is not None]
             row = [task.partitionId(), file, min(known, default=None), max(known, default=None), len(keys), sum(lengths)]
             types = [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
