@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tallyframe.operators.relational import DEFAULT_BROADCAST_ROWS, join_dimension
+from tallyframe.operators.relational import DEFAULT_BROADCAST_ROWS, join_dimension, matched_split
 from tallyframe.session import checkpoint_root
 
 # The batch functions below run in Python workers; shipping them by value means executors
@@ -101,7 +101,8 @@ def _with_split_before(
     brings every row of a split to one task.
     """
     wanted = splits.select("_file", "_block", "_split", "_before", *extra)
-    joined = join_dimension(rows, wanted, ["_file", "_block"], max_rows=max_broadcast)
+    joined = join_dimension(rows, wanted, ["_file", "_block"], "left", max_rows=max_broadcast)
+    joined = joined.withColumn("_split", matched_split("_split", F.col("_split")))
     return joined.drop("_file", "_block").sortWithinPartitions("_split", "_row")
 
 

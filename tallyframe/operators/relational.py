@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
@@ -41,6 +41,16 @@ def join_dimension(
     return facts.join(small_side(dim, max_rows), on, how)
 
 
+def matched_split(key: str, value: Column) -> Column:
+    """``value`` where the row met its file split (``key`` is set); any other row fails the job.
+
+    Files can be cut differently between two scans, for example when executors join. Such
+    rows would otherwise vanish or get a wrong number.
+    """
+    changed = F.raise_error("the files were split differently between two scans; run the job again")
+    return F.when(F.col(key).isNotNull(), value).otherwise(changed.cast("long"))
+
+
 def lookup(
     facts: DataFrame,
     dim: DataFrame,

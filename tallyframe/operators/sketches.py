@@ -70,6 +70,8 @@ def approx_heavy_hitters(df: DataFrame, item: str, k: int, tracked: int = 10_000
 
     A frequent-items summary tracks at most ``tracked`` items; the count error is at most
     about ``3.5 / tracked`` of all occurrences. Summaries are merged in two levels.
+    When more items than that are about equally frequent, the summary may name fewer than
+    ``k``; the rest is then found by an exact count of all items.
     """
     summaries = (
         df.select(F.col(item).alias("_item"), _merge_bucket().alias("_bucket"))
@@ -79,6 +81,14 @@ def approx_heavy_hitters(df: DataFrame, item: str, k: int, tracked: int = 10_000
     top = summaries.agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {int(tracked)}), {int(k)})").alias("_top")
     )
-    return top.select(F.explode("_top").alias("_hit")).select(
+    hits = top.select(F.explode("_top").alias("_hit")).select(
         F.col("_hit.item").alias(item), F.col("_hit.count").cast("bigint").alias("n")
     )
+    # At most k rows reach the driver.
+    found = df.sparkSession.createDataFrame(hits.collect(), hits.schema)
+    missing = k - found.count()
+    if not missing:
+        return found
+    others = df.where(F.col(item).isNotNull()).groupBy(item).agg(F.count(F.lit(1)).alias("n"))
+    others = others.join(F.broadcast(found), item, "left_anti")
+    return found.unionByName(others.orderBy(F.desc("n"), item).limit(missing))

@@ -137,31 +137,31 @@ def run_sparse_matrix_multiply(spark: SparkSession, root: str, output: str) -> N
 
 def run_genre_count_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Genre counts of the movies.dat files below ``source``; a line without genres fails the run."""
-    counts = landed.genre_counts_from_lines(read_lines(spark, source))
+    counts = landed.genre_counts_from_lines(read_lines(spark, source, "movies.dat"))
     save_text(counts, render_line("genre", "n"), output, replace=True, complete_first=True)
 
 
 def run_weekday_trip_totals_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Strict weekday totals of the trips.csv files below ``source``; a bad line fails the run."""
-    totals = landed.weekday_totals_from_lines(read_lines(spark, source))
+    totals = landed.weekday_totals_from_lines(read_lines(spark, source, "trips.csv"))
     save_text(totals, _base_day(totals), output, replace=True, complete_first=True)
 
 
 def run_product_category_lookup_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Lookup over relation files routed by name; a bad line fails the run."""
-    described = landed.lookup_from_lines(read_lines(spark, source))
+    described = landed.lookup_from_lines(read_lines(spark, source, "relation_a", "relation_b"))
     save_text(described, _key_value("product_id", render_line("price", "description", sep=" ")), output, replace=True, complete_first=True)
 
 
 def run_top_paid_employees_from_files(spark: SparkSession, source: str, output: str, k: int = landed.TOP_PAID_K) -> None:
     """The k best-paid distinct records of employees.txt files, ascending, one file."""
-    best = landed.top_paid_from_lines(read_lines(spark, source), k)
+    best = landed.top_paid_from_lines(read_lines(spark, source, "employees.txt"), k)
     save_text(best, render_line(*employees.COLUMNS, sep="|"), output, replace=True, single_file=True, complete_first=True)
 
 
 def run_sparse_matrix_multiply_from_files(spark: SparkSession, source: str, output: str) -> None:
     """Product of the matrices in matrix_a.csv and matrix_b.csv below ``source``; refuses existing output."""
-    save_text(landed.product_from_lines(read_lines(spark, source)), _matrix_line(), output, replace=False)
+    save_text(landed.product_from_lines(read_lines(spark, source, "matrix_a.csv", "matrix_b.csv")), _matrix_line(), output, replace=False)
 
 
 def run_top_fantasy_movies_from_files(spark: SparkSession, source: str, output: str, k: int = landed.TOP_FANTASY_K) -> None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyframe.session import checkpoint_root
 
@@ -37,7 +37,19 @@ def save_text(
     out.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def write_outputs(parts: Mapping[str, DataFrame], line: Column, prefix: str, *, replace: bool) -> None:
-    """Write several results to sibling folders ``prefix + suffix``, one per entry of ``parts``."""
+    """Write several results to sibling folders ``prefix + suffix``, one per entry of ``parts``.
+
+    Unless ``replace`` is set, nothing is written when one of the folders exists.
+    """
+    taken = [] if replace else [prefix + suffix for suffix, df in parts.items() if _exists(df.sparkSession, prefix + suffix)]
+    if taken:
+        raise FileExistsError(f"output exists: {', '.join(taken)}")
     for suffix, df in parts.items():
         save_text(df, line, prefix + suffix, replace=replace)

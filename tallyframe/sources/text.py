@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import file_name_of
-from tallyframe.operators.relational import join_dimension
+from tallyframe.operators.relational import join_dimension, matched_split
 
 _URI_SCHEME = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?"
 
@@ -30,13 +30,22 @@ def _root_path_part(root: str) -> str:
     return os.path.abspath(root).rstrip("/")
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, *names: str) -> DataFrame:
     """Every line of every file below ``root``: ``path, file_name, line_no, value``.
 
+    ``root`` is a folder, one file or a glob pattern. With ``names``, only files with one of
+    these base names are opened. It is an error when no file matches.
+
     Lines are split on ``\\n`` only, so other control characters stay in the text, and
-    empty lines are kept. ``path`` is relative to ``root``.
+    empty lines are kept. ``path`` is relative to the folder ``root`` or to the part of a
+    pattern before its first wildcard; a single file's ``path`` is its name.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if names:
+        reader = reader.option("pathGlobFilter", "{" + ",".join(names) + "}")
+    raw = reader.text(root)
+    if not raw.inputFiles():
+        raise FileNotFoundError(f"no input file in {root}" + (f" is named {' or '.join(names)}" if names else ""))
     scanned = raw.select(
         F.col("value"),
         F.col("_metadata.file_path").alias("_file"),
@@ -50,16 +59,21 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     )
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    prefix = _URI_SCHEME + re.escape(_root_path_part(root)) + "/(.*)$"
+    folder = re.split(r"[*?\[{]", _root_path_part(root))[0]
+    folder = folder if folder == _root_path_part(root) else folder.rpartition("/")[0]
+    # File paths are percent-encoded; a plus sign in them is a plus sign.
+    whole = F.regexp_replace(F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B"))), _URI_SCHEME, "")
+    inside = F.startswith(whole, F.lit(folder + "/"))
+    relative = F.when(inside, F.substring(whole, len(folder) + 2, 1 << 30)).when(whole == folder, F.col("file_name")).otherwise(whole)
     # One row per file split: broadcast when proven small, otherwise a shuffle on the split
     # key, which keeps every split's lines together in one task.
-    offsets = join_dimension(scanned, splits.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
+    offsets = join_dimension(scanned, splits.select("_file", "_block", "_first", "_offset"), ["_file", "_block"], "left")
     return (
         offsets
         .select(
-            F.regexp_extract("_file", prefix, 1).alias("path"),
+            relative.alias("path"),
             "file_name",
-            (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"),
+            matched_split("_offset", F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"),
             "value",
         )
     )
