@@ -64,7 +64,7 @@ def run_genre_count_untrimmed(spark: SparkSession, root: str, output: str) -> No
 
 def run_weekday_trip_totals(spark: SparkSession, root: str, output: str) -> None:
     """Strict ``base,DAY<TAB>trips,vehicles`` lines in label order; fails on any bad date; replaces output."""
-    totals = trips.weekday_trip_totals_job(spark, root)
+    totals = trips.weekday_trip_totals_job(spark, root, "trips")
     save_text(totals, _base_day(totals), output, replace=True, complete_first=True)
 
 

@@ -60,9 +60,9 @@ TOP_PAID_K = 3
 _MAX_EPOCH_SECONDS = 253_402_300_799
 
 
-def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The ``landed_lines`` table as lines ``(path, line_no, value)``."""
-    return read_table(spark, root, "landed_lines").select("path", "line_no", F.col("line").alias("value"))
+def landed_lines(spark: SparkSession, root: str, table: str = "landed_lines") -> DataFrame:
+    """A table of landed lines as ``(path, line_no, value)``."""
+    return read_table(spark, root, table).select("path", "line_no", F.col("line").alias("value"))
 
 
 def _v() -> Column:
@@ -396,27 +396,27 @@ def parse_matrix_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_count_from_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Genre counts from landed film files; a line without genres fails the run."""
-    return genre_counts_from_lines(landed_lines(spark, root))
+    return genre_counts_from_lines(landed_lines(spark, root, "clean_landed_lines"))
 
 
 def weekday_trip_totals_from_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Strict weekday trip totals from landed trip files; a malformed line fails the run."""
-    return weekday_totals_from_lines(landed_lines(spark, root))
+    return weekday_totals_from_lines(landed_lines(spark, root, "clean_landed_lines"))
 
 
 def product_category_lookup_from_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Category lookup from the landed relation files, routed by file name."""
-    return lookup_from_lines(landed_lines(spark, root))
+    return lookup_from_lines(landed_lines(spark, root, "clean_landed_lines"))
 
 
 def top_paid_employees_from_files_job(spark: SparkSession, root: str) -> DataFrame:
     """The three best-paid distinct records of the landed employee files."""
-    return top_paid_from_lines(landed_lines(spark, root))
+    return top_paid_from_lines(landed_lines(spark, root, "clean_landed_lines"))
 
 
 def sparse_matrix_multiply_from_files_job(spark: SparkSession, root: str) -> DataFrame:
     """The product of the matrices in the landed matrix files."""
-    return product_from_lines(landed_lines(spark, root))
+    return product_from_lines(landed_lines(spark, root, "clean_landed_lines"))
 
 
 def top_fantasy_movies_from_files_job(spark: SparkSession, root: str) -> DataFrame:

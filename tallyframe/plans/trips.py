@@ -133,9 +133,9 @@ def trip_report_delays(spark: SparkSession, root: str) -> DataFrame:
     return report_delays(_trips(spark, root))
 
 
-def weekday_trip_totals_job(spark: SparkSession, root: str) -> DataFrame:
+def weekday_trip_totals_job(spark: SparkSession, root: str, table: str = "clean_trips") -> DataFrame:
     """Strict weekday totals per base; the run fails on any report without a real date."""
-    return by_base_and_day(strict_totals(_trips(spark, root)))
+    return by_base_and_day(strict_totals(read_table(spark, root, table)))
 
 
 def weekday_trip_totals_lenient_job(spark: SparkSession, root: str) -> DataFrame:

@@ -109,7 +109,7 @@ def top_video_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def top_video_categories_job(spark: SparkSession, root: str) -> DataFrame:
     """The five best categories in ascending output order; any unreadable line fails the run."""
-    return strict_best_categories(_lines(spark, root))
+    return strict_best_categories(read_table(spark, root, "clean_video_lines"))
 
 
 def video_category_counts(spark: SparkSession, root: str) -> DataFrame:
