@@ -1,8 +1,9 @@
 """Scores texts for insults with a string-kernel support vector machine.
 
 The kernel compares words by the letter triples they share in order, with gaps allowed and
-weighted down (a subsequence kernel). Inserted characters only widen gaps, so ``i*d*i*o*t`` stays
-close to ``idiot``, and so do a stem's inflected forms. Single letters in a row count as a word.
+weighted down (a subsequence kernel). An inserted letter only widens gaps, so ``idxiot`` stays close
+to ``idiot``, and so do a stem's inflected forms. Characters that are no letters are left out of a
+word, and single letters in a row count as a word.
 
 Training compares words with a few landmark words (the Nyström method) and fits a linear
 machine on these similarities. As the kernel is a sum over letter triples, the machine folds into
@@ -31,7 +32,7 @@ from tallyframe.llm.encoding import WordMemo
 
 # Single characters with one space between them, as in "i d i o t".
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-ENDS = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+NO_LETTER = re.compile(r"[\W\d_]+")
 ACCENTED = 12  # codes that the accented Latin letters share
 SYMBOLS = 29 + ACCENTED  # a gap, 26 letters, the two ends of a word, and accented letters
 SPAN = 6  # characters that a triple may span
@@ -48,10 +49,11 @@ def words_of(text: str) -> set[str]:
 
 
 def fold(word: str) -> str:
-    """``word`` in lower-case Latin letters, without other characters at its ends; those inside become ``?``."""
+    """The letters of a lower-case ``word``. Those of other alphabets than the Latin one become ``ª``, a gap."""
+    word = NO_LETTER.sub("", word)
     if not word.isascii():
-        word = unicodedata.normalize("NFC", word).encode("latin-1", "replace").decode("latin-1")
-    return ENDS.sub("", word)
+        word = "".join(c if c < "\u0100" else "ª" for c in unicodedata.normalize("NFC", word))
+    return word
 
 
 def _codes() -> np.ndarray:
