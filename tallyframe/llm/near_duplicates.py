@@ -6,8 +6,8 @@ densification). Groups of five bins are the bands; texts that agree in a band sh
 
 Equal texts are reduced to one first. In each bucket, texts are compared with one centre, not
 with each other, so candidates grow with the bucket's size and not with its square. Texts that
-this leaves outside their bucket's largest component become centres in turn, so that no link
-within a bucket is lost. Two texts at the threshold miss each other in all 25 bands less than
+this leaves outside their bucket's largest component are then compared with all others in it, many
+at once, so that no link within a bucket is lost and only links leave the task. Two texts at the threshold miss each other in all 25 bands less than
 once in 10,000 times.
 """
 
@@ -30,6 +30,8 @@ BINS, BANDS, ROWS = 128, 25, 5
 EMPTY = np.uint64(2**64 - 1)
 # Of 128 signature bits, unrelated texts differ in 64 or so, texts at the threshold in about 10.
 MOST_DIFFERENT_BITS = 48
+# A larger bucket is compared in parts of about this many shingles.
+PART_SHINGLES = 300_000
 SIGNATURE = "doc_id long, text_key binary, n_shingles long, bands array<long>, bits_a long, bits_b long"
 
 
@@ -127,6 +129,39 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _links_outside(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) of the texts outside their bucket's largest component, one to each component they touch.
+
+    ``members`` has ``bucket``, ``node``, ``component``, ``outside`` and ``parts``, the number of parts
+    its bucket is cut into. Each task compares the outsiders of one part with the texts of another.
+    """
+    def compare(key, rows):
+        part, node, component = (rows[name].to_numpy() for name in ("part", "node", "component"))
+        left = np.flatnonzero(rows["outside"].to_numpy() & (part == key[1].as_py()))
+        right = part == key[2].as_py()
+        owner, hashes = shingle_hashes(rows["text"].to_pylist(), words)
+        distinct, codes = np.unique(hashes, return_inverse=True)
+        sizes = np.bincount(owner, minlength=len(node))
+        starts, links = np.cumsum(sizes) - sizes, []
+        for x in left:
+            own = np.zeros(len(distinct), np.int32)
+            own[codes[starts[x] : starts[x] + sizes[x]]] = 1
+            both = np.add.reduceat(own[codes], starts).astype(np.int64)
+            linked = np.flatnonzero(right & (component != component[x]) & (100 * both >= percent * (sizes + sizes[x] - both)))
+            links += [(node[x], node[y]) for y in linked[np.unique(component[linked], return_index=True)[1]]]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    cell = lambda i, j: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+    as_right = F.transform(every, lambda i: cell(i, F.col("part")))
+    as_left = F.transform(every, lambda j: cell(F.col("part"), j))
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(as_right, as_left)).otherwise(as_right)))
+    rows = dealt.select("bucket", "cell.i", "cell.j", "node", "component", "outside", "part").join(texts, "node")
+    return rows.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) -> tuple[DataFrame, DataFrame]:
     """Signed rows, and the distinct texts with their component.
 
@@ -157,17 +192,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) -> tuple
     links = stored(_confirm(star, texts, words, percent), "star-links")
     found = connected_components(links)
 
-    # What is left: buckets that still hold several components.
-    labelled = shared.withColumn("node", F.col("member.node")).join(found, "node", "left")
-    labelled = labelled.select("bucket", "member", F.col("centre.node").alias("centre"), F.coalesce("component", "node").alias("component"))
-    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-    split = sizes.agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    open_buckets = stored(labelled.join(split.select("bucket", F.col("largest.component").alias("largest")), "bucket"), "open-buckets")
-    outside = open_buckets.where("component <> largest").select("bucket", F.col("member").alias("outsider"), F.col("component").alias("own"))
-    rest = outside.join(open_buckets, "bucket").where("own <> component and outsider.node <> centre and member.node <> centre")
-    rest = rest.where(_plausible("outsider", "member", percent))
-    rest = rest.select(F.least("outsider.node", "member.node").alias("a"), F.greatest("outsider.node", "member.node").alias("b")).distinct()
-    found = connected_components(links.unionByName(_confirm(rest, texts, words, percent)))
+    # What is left: buckets that still hold several components. Of buckets with the same texts one is enough.
+    labelled = shared.select("bucket", "member.node", "member.n_shingles").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("node")).alias("texts"))
+    split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.bit_xor("texts").alias("texts"))
+    split = split.where("components > 1").groupBy("texts", "n", "size").agg(F.min(F.struct("bucket", "largest.component")).alias("one"))
+    split = split.select("one.bucket", F.col("one.component").alias("largest"), F.ceil(F.col("size") / PART_SHINGLES).alias("parts"))
+    members = labelled.join(split, "bucket").select("bucket", "node", "component", (F.col("component") != F.col("largest")).alias("outside"), "parts")
+    found = connected_components(links.unionByName(_links_outside(members, texts, words, percent)))
 
     smallest = nodes.select(F.col("node").alias("component"), F.col("doc_id").alias("component_id"))
     component = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(smallest, "component")

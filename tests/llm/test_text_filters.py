@@ -52,7 +52,8 @@ def test_toxicity_tolerates_gaps(spark):
 
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_brute_force(spark, words, percent):
+def test_near_duplicates_equal_brute_force(spark, words, percent, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 500)
     rng = random.Random(words)
     texts = ["", None, "one", "One", "two words"]
     for _ in range(25):
@@ -79,6 +80,16 @@ def test_near_duplicates_equal_brute_force(spark, words, percent):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_leftover_texts_link_across_parts(spark):
+    text = lambda start: " ".join(f"w{k}" for k in range(start, start + 40))
+    # Texts 0 to 3 form a chain in which only neighbours are alike; 9 is apart.
+    texts = spark.createDataFrame([(k, text(3 * k)) for k in (0, 1, 2, 3, 9)], "node long, text string")
+    members = spark.createDataFrame([(5, k, k, k > 0, parts) for parts in (1, 3) for k in (0, 1, 2, 3, 9)], "bucket long, node long, component long, outside boolean, parts long")
+    for parts in (1, 3):
+        links = near_duplicates._links_outside(members.where(f"parts = {parts}"), texts, 3, 80).collect()
+        assert {tuple(sorted(link)) for link in links} == {(0, 1), (1, 2), (2, 3)}
+
+
 def test_benchmark_overlap(spark):
     item = "The quick brown fox, jumps over one lazy dog near Été banks today"
     items = spark.createDataFrame([("i2", item), ("i1", "short item"), (None, "nobody knows"), ("i3", None), ("i4", "..."), ("i2", item)], "item_id string, text string")
