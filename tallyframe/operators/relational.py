@@ -1,6 +1,6 @@
 """Equi-joins between a fact table and a dimension.
 
-Dimensions are broadcast only after a row count proves them small; otherwise the join
+Dimensions are broadcast only after their rows and bytes prove them small; otherwise the join
 is a shuffle join, where adaptive execution splits partitions of skewed keys. Aggregating
 the fact side before a join is left to the callers, which know when it is exact.
 """
@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 500_000
+# Largest dimension in bytes: UTF-8 text, and 8 for every other value.
+DEFAULT_BROADCAST_BYTES = 200_000_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` per task."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes. Each task sends one row of totals."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    width = sum(texts, F.lit(8 * (len(df.columns) - len(texts))).cast("long"))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven within ``max_rows``, else unchanged."""
+    """``df`` marked for broadcast when it is proven to have at most ``max_rows`` rows and few bytes, else unchanged."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 

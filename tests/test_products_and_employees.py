@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tallyframe.operators.relational import has_at_most
 from tallyframe.plans import employees, jobs, products
 from tests.helpers import read_output
 
@@ -157,3 +158,12 @@ def test_null_sums_render_as_empty(spark, scratch):
     jobs.run_weekday_trip_totals(spark, root, out)
     assert read_output(out) == ["B9,THR\t,"]
     assert [tuple(r) for r in trips.strict_totals(t).collect()] == [("B9", "THR", None, None)]
+
+
+def test_size_check_counts_rows_and_bytes(spark):
+    dim = spark.createDataFrame([("K01", "é" * 500, 1), ("K02", None, None)], "code string, description string, n int")
+    size = 2 * 3 + 1000 + 2 * 8
+    assert has_at_most(dim, 2, size)
+    assert not has_at_most(dim, 1, size)
+    assert not has_at_most(dim, 2, size - 1)
+    assert has_at_most(dim.limit(0), 0, 0)
