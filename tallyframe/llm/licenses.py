@@ -28,14 +28,17 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
+        "SPDX-License-Identifier: MIT",
         "This software is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
     ],
@@ -43,34 +46,77 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Licensed under GPL v2 or later.",
+        "SPDX-License-Identifier: GPL-3.0-only",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "Creative Commons Attribution 4.0",
+        "CC BY 4.0",
     ],
     "CC-BY-SA": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
+        "Creative Commons Attribution-ShareAlike 4.0",
+        "CC BY-SA 4.0",
     ],
     "CC-BY-NC": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
+        "Creative Commons Attribution-NonCommercial 4.0",
+        "CC BY-NC 4.0",
+    ],
+    "CC-BY-ND": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+        "Creative Commons Attribution-NoDerivatives 4.0",
+        "CC BY-ND 4.0",
+    ],
+    "CC-BY-NC-SA": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
+        "CC BY-NC-SA 4.0",
+    ],
+    "CC-BY-NC-ND": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+        "CC BY-NC-ND 4.0",
     ],
     "public domain": [
         "This work has been released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0.",
+        "CC0 1.0 Universal",
+        "No rights reserved.",
+    ],
+    "proprietary": [
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+        "This document is proprietary and confidential.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        "No part of this publication may be reproduced or distributed in any form without the prior written permission of the publisher.",
     ],
 }
-# Every notice above holds one of these.
-SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|\bgpl\b|copyright|permission|permitted|warrant|public domain"
+# Every notice above holds one of these, and so does any other statement of rights. A clause numbered
+# (c) is let in too: it costs a row of family unknown, while a missed statement would pass for free text.
+SPEAKS_OF_LICENCE = (
+    r"(?i)li[cz]en[csz]|gpl(?:\b|v?\d)|copyright|copyleft|©|\(c\)|permission|permitted|warrant|public\W+domain|spdx"
+    r"|rights?\W+reserved|rechte\W+vorbehalten|droits\W+r[ée]serv[ée]s|derechos\W+reservados"
+    r"|creative\W+commons|\bcc\W?(?:0|zero|by)\b|proprietary|unauthori[sz]ed\W+(?:copy|use|reproduc|distribut)"
+)
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
 
@@ -101,12 +147,13 @@ class LicenseModel:
 def notice_variants(spark: SparkSession, variants: int = 60) -> DataFrame:
     """Training rows ``family``, ``variant`` and ``grams``: each notice with up to a third of its words left out.
 
-    Every third row has the family ``unknown`` and lacks all words that at most three families use.
+    Every third row has the family ``unknown`` and lacks all words that at most seven families use,
+    so that words shared by all Creative Commons licences still tell them from others.
     """
     notices = spark.createDataFrame([(family, text) for family, texts in NOTICES.items() for text in texts], "family string, text string")
     words = notices.withColumn("words", F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: word != ""))
     own = words.select("family", F.explode("words").alias("word")).groupBy("word").agg(F.collect_set("family").alias("families"))
-    own = own.where(F.size("families") <= 3).select("word", F.explode("families").alias("family")).groupBy("family").agg(F.collect_list("word").alias("own"))
+    own = own.where(F.size("families") <= 7).select("word", F.explode("families").alias("family")).groupBy("family").agg(F.collect_list("word").alias("own"))
     rows = words.join(own, "family").withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1))))
     bare = F.col("variant") % 3 == 2
     dropped = lambda word, k: F.pmod(F.xxhash64("text", "variant", k), F.lit(12)) < F.col("variant") % 5

@@ -107,3 +107,25 @@ def test_license_families(spark):
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     found = licenses.license_notices(docs, licenses.train_license_model(spark)).collect()
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(1, 2, "MIT"), (1, 3, "Apache-2.0"), (1, 4, "unknown")]
+
+
+def test_every_statement_of_rights_gives_a_row(spark):
+    # Made-up statements, one a line.
+    families = {
+        "All rights reserved.": "proprietary",
+        "Copyright 2020 Example Corp. All rights reserved.": "proprietary",
+        "Tous droits réservés.": "proprietary",
+        "This document is proprietary and confidential.": "proprietary",
+        "CC BY 4.0": "CC-BY",
+        "CC BY-SA 4.0": "CC-BY-SA",
+        "CC BY-NC-ND 4.0": "CC-BY-NC-ND",
+        "Creative Commons Attribution 4.0": "CC-BY",
+        "CC0 1.0 Universal": "public domain",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "(c) 2021 Example Corp": "unknown",
+        "© 2021 Example Corp": "unknown",
+        "Some rights reserved.": "unknown",
+    }
+    docs = spark.createDataFrame([*enumerate(families), (99, "The harbour lies in the fog.")], "doc_id long, text string")
+    found = licenses.license_notices(docs, licenses.train_license_model(spark)).collect()
+    assert {r.paragraph: r.family for r in found} == families
