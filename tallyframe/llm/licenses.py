@@ -12,6 +12,7 @@ operations.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -117,6 +118,9 @@ SPEAKS_OF_LICENCE = (
     r"|rights?\W+reserved|rechte\W+vorbehalten|droits\W+r[ée]serv[ée]s|derechos\W+reservados"
     r"|creative\W+commons|\bcc\W?(?:0|zero|by)\b|proprietary|unauthori[sz]ed\W+(?:copy|use|reproduc|distribut)"
 )
+NOTICE_WORDS = [re.findall(r"[^\W_]+", text.lower()) for texts in NOTICES.values() for text in texts]
+NOTICE_PAIRS = sorted({f"{a} {b}" for words in NOTICE_WORDS for a, b in zip(words, words[1:])})
+WRAPPED = 40  # characters from which a line may have been broken for its length alone
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
 
@@ -128,6 +132,35 @@ def grams(text: Column) -> Column:
     return F.transform(F.array(words), lambda found: F.array_distinct(F.concat(found, pairs(found))))[0]
 
 
+def goes_on(line: Column, following: Column) -> Column:
+    """Whether a sentence runs from ``line`` into the ``following`` one; marks of source comments do not matter.
+
+    It does if a known notice has the two words at the break side by side, if the line ends in a
+    hyphen, comma or small word, or if a long line is followed by a lower-case letter. Lines of a list stay apart.
+    """
+    end = F.substring(line, -40, 40)
+    last, first = F.regexp_extract(end, r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1), F.regexp_extract(following, r"[\p{L}\p{N}]+", 0)
+    known = F.lower(F.concat_ws(" ", last, first)).isin(NOTICE_PAIRS)
+    is_open = end.rlike(r"(?:[-,(]|\b(?:an?|and|as|at|by|for|from|in|is|of|on|or|the|to|under|with))\s*$")
+    wrapped = (F.char_length(line) >= WRAPPED) & following.rlike(r"^[^\p{L}\p{N}]*\p{Ll}")
+    # The dot of "v. 2.0" ends no sentence.
+    return (last != "") & (first != "") & ~end.rlike(r"(?<!\bv)[.!?][\"')\]]*\s*$") & (known | is_open | wrapped)
+
+
+def paragraphs(text: Column) -> Column:
+    """The lines of a text, those of a wrapped sentence together: an array of ``line`` (from 0) and ``paragraph``."""
+
+    def joined(lines: Column, starts: Column) -> Column:
+        until = lambda k: F.coalesce(F.get(starts, k + 1), F.size(lines))
+        return F.transform(starts, lambda start, k: F.struct(start.alias("line"), F.array_join(F.slice(lines, start + 1, until(k) - start), "\n").alias("paragraph")))
+
+    def starts_of(lines: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda k: (k == 0) | ~goes_on(F.get(lines, k - 1), F.get(lines, k)))
+
+    # As variables of a transform the lines and their starts are worked out once, not at every use.
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(F.array(starts_of(lines)), lambda starts: joined(lines, starts))[0])[0]
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """The fitted classifier, its families in the order of its classes, and the probability a prediction needs."""
@@ -175,14 +208,15 @@ def train_license_model(spark: SparkSession) -> LicenseModel:
 
 
 def license_notices(docs: DataFrame, model: LicenseModel, least_match: float = 0.5) -> DataFrame:
-    """One row per paragraph (line) that speaks of a licence: its place in the text from 1, family and evidence.
+    """One row per paragraph that speaks of a licence: its first line in the text from 1, family and evidence.
 
+    A paragraph is a line, or the lines over which a sentence is wrapped.
     ``template_match`` is the largest share of words and pairs common to the paragraph and a known
     notice of the predicted family, measured on the shorter of the two. Null texts have no notices.
     """
     spark = docs.sparkSession
-    lines = docs.where(F.col("text").rlike(SPEAKS_OF_LICENCE)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    found = lines.where(F.col("paragraph").rlike(SPEAKS_OF_LICENCE)).withColumn("grams", grams(F.col("paragraph")))
+    parts = docs.where(F.col("text").rlike(SPEAKS_OF_LICENCE)).select("doc_id", F.inline(paragraphs(F.col("text"))))
+    found = parts.where(F.col("paragraph").rlike(SPEAKS_OF_LICENCE)).withColumn("grams", grams(F.col("paragraph")))
     known = spark.createDataFrame([(family, text) for family, texts in NOTICES.items() for text in texts], "family string, text string")
     known = known.groupBy("family").agg(F.collect_list(grams(F.col("text"))).alias("notices"))
     share = lambda notice: F.size(F.array_intersect("grams", notice)) / F.least(F.size("grams"), F.size(notice))

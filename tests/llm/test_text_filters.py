@@ -129,3 +129,17 @@ def test_every_statement_of_rights_gives_a_row(spark):
     docs = spark.createDataFrame([*enumerate(families), (99, "The harbour lies in the fog.")], "doc_id long, text string")
     found = licenses.license_notices(docs, licenses.train_license_model(spark)).collect()
     assert {r.paragraph: r.family for r in found} == families
+
+
+def test_a_wrapped_notice_is_one_paragraph(spark):
+    # Made-up texts: wrapped notices, two of them in source comments, and a list of licences.
+    wrapped = [
+        ("Fog.\nThis work is licensed under a Creative Commons Attribution-\nShareAlike 4.0 International License.\nMore fog.", [(2, "CC-BY-SA")]),
+        ("# Licensed under the Apache\n# License, Version 2.0 (the \"License\"); you may not use this file except\n# in compliance with the License.\n#\n# Fog", [(1, "Apache-2.0")]),
+        (" * This Source Code Form is subject to the terms of the Mozilla\n * Public License, v.\n * 2.0.", [(1, "MPL-2.0")]),
+        ("Fog.\n\nAll rights\nreserved.", [(3, "proprietary")]),
+        ("CC BY 4.0\nCC BY-SA 4.0\nReleased under the MIT License", [(1, "CC-BY"), (2, "CC-BY-SA"), (3, "MIT")]),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(wrapped)], "doc_id long, text string")
+    found = licenses.license_notices(docs, licenses.train_license_model(spark)).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(k, *row) for k, (_, rows) in enumerate(wrapped) for row in rows]
