@@ -34,7 +34,8 @@ from tallyframe.llm.encoding import WordMemo
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 NO_LETTER = re.compile(r"[\W\d_]+")
 ACCENTED = 12  # codes that the accented Latin letters share
-SYMBOLS = 29 + ACCENTED  # a gap, 26 letters, the two ends of a word, and accented letters
+OTHERS = 20  # codes that the letters from U+0100 on share, of whatever alphabet
+SYMBOLS = 29 + ACCENTED + OTHERS  # a gap, 26 letters, the two ends of a word, accented and other letters
 SPAN = 6  # characters that a triple may span
 DECAY = 0.6  # weight of each character that a triple skips
 WINDOW = 24  # longer words are compared by overlapping windows of this many characters
@@ -49,18 +50,19 @@ def words_of(text: str) -> set[str]:
 
 
 def fold(word: str) -> str:
-    """The letters of a lower-case ``word``. Those of other alphabets than the Latin one become ``ª``, a gap."""
+    """The letters of a lower-case ``word``. Those from U+0100 on become one of the capitals A to T, which it cannot hold."""
     word = NO_LETTER.sub("", word)
     if not word.isascii():
-        word = "".join(c if c < "\u0100" else "ª" for c in unicodedata.normalize("NFC", word))
+        word = "".join(c if c < "\u0100" else chr(ord("A") + ord(c) % OTHERS) for c in unicodedata.normalize("NFC", word))
     return word
 
 
 def _codes() -> np.ndarray:
-    """The symbol of each Latin-1 byte; the two characters after ``z`` stand for the ends of a word."""
+    """The symbol of each Latin-1 byte; the two characters after ``z`` stand for the ends of a word, capitals for other letters."""
     codes = np.zeros(256, np.int64)
     codes[ord("a") : ord("z") + 3] = np.arange(1, 29)
     codes[0xDF:] = 29 + np.arange(0x100 - 0xDF) % ACCENTED
+    codes[ord("A") : ord("A") + OTHERS] = 29 + ACCENTED + np.arange(OTHERS)
     return codes
 
 

@@ -102,6 +102,18 @@ def test_benchmark_overlap(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {1, 3, 4}
 
 
+@pytest.mark.parametrize(("syllables", "insult"), [("ка ло ми тер сун бел ор не", "дурак"), ("κα λο μι τερ σουν βελ ορ νε", "βλακας")])
+def test_toxicity_reads_other_alphabets(syllables, insult):
+    rng = random.Random(3)
+    # Made-up words; the insults are mild.
+    text = lambda *more: " ".join([*("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(30)), *more])
+    folded = lambda text: {toxicity.fold(word) for word in toxicity.words_of(text)} - {""}
+    model = toxicity.train([folded(text(insult)) for _ in range(60)], [folded(text()) for _ in range(120)])
+    toxic = lambda text: model.score(max(model.margins(sorted(folded(text))))) >= 0.5
+    assert sum(toxic(text(".".join(insult))) for _ in range(30)) >= 27
+    assert sum(toxic(text()) for _ in range(30)) <= 3
+
+
 def test_license_families(spark):
     text = "Prose.\nReleased under the MIT License.\nThis document is licensed under the Apache License, Version 2.0.\nAll permission lies with the town council of the harbour."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
