@@ -182,7 +182,11 @@ def parse_movies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``path, line_no, user_id, movie_id, rating, rated_at`` from ratings.dat lines with numeric stars."""
+    """``path, line_no, user_id, movie_id, rating, rated_at`` from ratings.dat lines with numeric stars.
+
+    The stars alone decide whether a line is accepted. ``rated_at`` is NULL if the time is absent, no whole
+    number, or beyond the year 9999, as one in milliseconds is.
+    """
     good, bad = _split(lines_of_files(lines, "ratings.dat"), _rating_ok())
     f = _colon_fields()
     seconds = integer_or_null(F.get(f, 3), "bigint")
