@@ -8,14 +8,20 @@ import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # Python counts these four separators as white space, tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-# A text is cut only where white space follows another character; no token of the two
+# A text is cut only where such white space follows another character; no token of the two
 # kinds of vocabulary below crosses such a place.
-WORDS_WITH_SPACE = re.compile(r"\s*\S+|\s+")
-WORDS_ALONE = re.compile(r"\S+")
+SPACES = " \t\n\r\f\v"
+SPACE = np.isin(np.arange(256), np.frombuffer(SPACES.encode(), np.uint8))
+BLOCK_BYTES = 8_000_000
+# Marks that always stand apart from the letters before them.
+SINGLE_MARKS = frozenset(".,;:!?")
 # The published split patterns of the two kinds: white space kept before a word, or dropped.
 PIECES_WITH_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES_ALONE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -56,57 +62,112 @@ class WordMemo:
         return young
 
 
+class _ByteLetters(dict):
+    """For ``str.translate``: each character as the letters that stand for its UTF-8 bytes."""
+
+    def __init__(self):
+        self.letters = byte_letters()
+
+    def __missing__(self, code: int) -> str:
+        self[code] = chr(code).encode().decode("latin-1").translate(self.letters)
+        return self[code]
+
+
 class _Remembered(dict):
-    """Ids of words, worked out at the first lookup."""
+    """Ids of words, worked out at the first lookup unless ``older`` has them."""
 
-    def __init__(self, ids_of: Callable[[str], bytes]):
-        self.ids_of = ids_of
+    def __init__(self, ids_of: Callable[[str], bytes], older: dict[str, bytes]):
+        self.ids_of, self.older = ids_of, older
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.ids_of(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.ids_of(word)
+        self[word] = ids
         return ids
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file into little-endian unsigned 32-bit ids.
+    """Encodes texts with a ``tokenizers`` file into unsigned 32-bit ids.
 
     ``keeps_space`` tells whether the vocabulary encodes white space. Strings of special
-    tokens inside a text are ordinary text. At most about ``size`` words are remembered.
+    tokens inside a text are ordinary text. The texts of a block are cut into words, and only
+    distinct words are looked up. Words are remembered in two generations of about ``size`` each.
+    The younger replaces the older when it is full, so frequent words stay.
     """
 
-    def __init__(self, path: str, keeps_space: bool, size: int = 600_000):
+    def __init__(self, path: str, keeps_space: bool, size: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.tokenize = self.tokenizer.model.tokenize
         self.normalizer = self.tokenizer.normalizer
-        self.words = WORDS_WITH_SPACE if keeps_space else WORDS_ALONE
+        self.keeps_space, self.size = keeps_space, size
         self.split = regex.compile(PIECES_WITH_SPACE if keeps_space else PIECES_ALONE).findall
-        self.letters = byte_letters()
-        self.size = size
-        self.known = _Remembered(self._word)
+        self.letters = _ByteLetters()
+        self.known = _Remembered(self._word, {})
 
     def _piece(self, piece: str) -> bytes:
         """Ids of one piece that the vocabulary's merges apply to."""
-        text = piece if piece.isalpha() and piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        # Of the printing characters of ASCII, all but the space stand for themselves.
+        text = piece.replace(" ", self.letters[32]) if piece.isascii() and piece.isprintable() else piece.translate(self.letters)
         return struct.pack("<%dI" % len(ids := [token.id for token in self.tokenize(text)]), *ids)
 
     def _word(self, word: str) -> bytes:
+        whole = word
         if self.normalizer:
             word = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
-        if word.isalpha() or word[0] == " " and word[1:].isalpha():
+        if not self.keeps_space:
+            word = word.strip(SPACES)
+        letters = word[1:] if word[:1] == " " else word
+        if letters.isalpha():
             return self._piece(word)
+        if letters[-1:] in SINGLE_MARKS and letters[:-1].isalpha():
+            return self.known[word[:-1]] + self.known[word[-1]]
+        if SEPARATORS.search(whole):
+            ids = self.tokenizer.encode(whole, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         pieces = self.split(word)
-        return self._piece(word) if len(pieces) == 1 else b"".join(map(self.known.__getitem__, pieces))
+        return self._piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.known.__getitem__, pieces))
+
+    def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and where each text begins among them."""
+        texts = pa.concat_arrays([texts])  # in a buffer of its own
+        bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: bounds[-1]]
+        space = SPACE[data]
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        places = np.flatnonzero(begins).astype(np.int32)
+        cuts = np.append(places, bounds[-1]).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(places), pa.py_buffer(cuts), texts.buffers()[2]).dictionary_encode()
+        if len(self.known) > self.size:
+            self.known.older = {}
+            self.known = _Remembered(self._word, self.known)
+        found = list(map(self.known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        size = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        # A word's ids lie in a row among the distinct ones, and come to lie in a row among all.
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        return ids[np.arange(ends[-1]) + np.repeat(shift, size)], ends[np.searchsorted(places, bounds)]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null one has none."""
+        texts = texts.fill_null("")
+        block = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+        for first, last in zip(edges, edges[1:]):
+            if first < last:
+                ids, bounds = self._encode_block(texts.slice(first, last - first))
+                yield from map(ids.__getitem__, map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
 
     def encode(self, text: str) -> bytes:
-        if SEPARATORS.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
-        if len(self.known) > self.size:
-            self.known.clear()
-        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
+        """The ids of one text as little-endian numbers."""
+        return next(self.encode_all(pa.array([text]))).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.plane_tree import BestRows, PlaneTree
-from tallyframe.llm.storage import new_folder, open_store
+from tallyframe.llm.storage import new_folder, stored_batches
 
 RESULT = {"anchor_id": "long", "positive_id": "long", "rank": "int", "negative_id": "long", "positive_score": "long", "negative_score": "long"}
 TREE_ROWS = 65_536
@@ -75,15 +75,9 @@ def build_trees(rows: DataFrame, scale: int) -> str:
 
 def stored_trees(folder: str) -> Iterator[PlaneTree]:
     """The trees below ``folder``, one in memory at a time."""
-    import pyarrow.parquet as pq
-    from pyarrow import fs
-
-    store, path = open_store(folder)
-    for file in sorted(found.path for found in store.get_file_info(fs.FileSelector(path)) if found.path.endswith(".parquet")):
-        with store.open_input_file(file) as source:
-            for batch in pq.ParquetFile(source).iter_batches(batch_size=1):
-                for tree in batch["tree"]:
-                    yield PlaneTree.load(tree.as_py())
+    for batch in stored_batches(folder, rows=1):
+        for tree in batch["tree"]:
+            yield PlaneTree.load(tree.as_py())
 
 
 def hard_negatives(

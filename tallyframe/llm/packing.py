@@ -78,11 +78,11 @@ def pack_documents(
     groups = max(1, -(-rows.count() // group_size))
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer, keeps_space).encode, struct.pack("<I", end_id)
+        encode, end = encoder(tokenizer, keeps_space).encode_all, struct.pack("<I", end_id)
         pieces = []
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + end
+            for doc, found in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                ids = found.tobytes() + end
                 total = len(ids) // 4
                 pieces += [(doc, at, min(length, total - at), total, ids[4 * at : 4 * (at + length)]) for at in range(0, total, length)]
         placed = first_fit_decreasing((piece[2] for piece in pieces), length)

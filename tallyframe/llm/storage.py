@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import checkpoint_root
@@ -30,3 +32,14 @@ def open_store(uri: str):
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(uri)
+
+
+def stored_batches(folder: str, rows: int = 65_536) -> Iterator[pa.RecordBatch]:
+    """The rows of a stored Parquet folder, for tasks that need a whole table but never all of it at once."""
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    store, path = open_store(folder)
+    for file in sorted(found.path for found in store.get_file_info(fs.FileSelector(path)) if found.path.endswith(".parquet")):
+        with store.open_input_file(file) as source:
+            yield from pq.ParquetFile(source).iter_batches(batch_size=rows)

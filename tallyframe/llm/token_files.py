@@ -12,20 +12,22 @@ attempts that succeeded, so files of a lost or repeated task are never read.
 from __future__ import annotations
 
 import io
-import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.encoding import encoder, tokenizer_file
-from tallyframe.llm.storage import new_folder, open_store
+from tallyframe.llm.storage import new_folder, open_store, stored_batches
 
-MANIFEST_COLUMNS = "shard int, file string, first_key long, last_key long, n_docs long, n_tokens long"
+MANIFEST_COLUMNS = "task int, part int, file string, first_key long, last_key long, n_docs long, n_keyless long, n_tokens long"
+FOUND = "doc_id long, start long, ids binary"
 BATCH_IDS = 2_000_000
+SHARD_IDS = 250_000_000
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -94,13 +96,20 @@ class TokenShard:
         levels = [np.unpackbits(saved[f"level{k}"])[:n].astype(bool) for k, n in enumerate(saved["sizes"])]
         self.index = KeyIndex(levels, saved["fingerprints"], saved["positions"])
 
-    def documents_of(self, key: int) -> list[bytes]:
-        """The ids of every document stored under ``key``; usually one, none if it is absent."""
-        at = int(self.index.find(np.array([key], np.int64))[0])
-        if at < 0:
-            return []
-        end = self.first[at + 1] if at + 1 < len(self.first) else len(self.keys)
-        return [ids for _, _, ids in self._read(int(self.first[at]), int(end))]
+    def documents_of(self, keys: np.ndarray) -> Iterator[tuple[int | None, int, bytes]]:
+        """Key, start and ids of every document stored under one of ``keys``; absent keys have none."""
+        at = np.unique(self.index.find(keys))
+        at = at[at >= 0]
+        if not len(at):
+            return
+        # Keys that follow each other in the file are read in one go.
+        ends = np.append(self.first[1:], len(self.keys))
+        for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
+            yield from self._read(int(self.first[run[0]]), int(ends[run[-1]]))
+
+    def documents_without_key(self) -> Iterator[tuple[int | None, int, bytes]]:
+        """Start and ids of each document that was stored without a key. They come first."""
+        return self._read(0, int((~self.has_key).sum()))
 
     def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
         """Key, start and ids of each document, a bounded number of ids in memory at once."""
@@ -120,18 +129,41 @@ class TokenShard:
                 first = until
 
 
-def _save_index(stream, keys: list[int | None], lengths: list[int], width: int) -> None:
-    has_key = np.array([key is not None for key in keys], bool)
-    values = np.array([key or 0 for key in keys], np.int64)
-    distinct, first = np.unique(values[has_key], return_index=True)
-    index = KeyIndex.build(distinct)
-    levels = {f"level{k}": np.packbits(level) for k, level in enumerate(index.levels)}
-    buffer = io.BytesIO()
-    np.savez(
-        buffer, width=np.array(width), keys=values, has_key=has_key, starts=np.cumsum([0, *lengths]), first=first + int((~has_key).sum()),
-        fingerprints=index.fingerprints, positions=index.positions, sizes=np.array([len(x) for x in index.levels], np.int64), **levels,
-    )
-    stream.write(buffer.getvalue())
+class ShardWriter:
+    """Writes the two files of one shard, the ids as they come and the index at the end."""
+
+    def __init__(self, file: str, width: int):
+        self.file, self.width = file, width
+        self.store, self.path = open_store(file)
+        self.payload = self.store.open_output_stream(f"{self.path}.ids")
+        self.keys: list[int | None] = []
+        self.lengths: list[int] = []
+        self.n_tokens = 0
+
+    def add(self, key: int | None, ids: np.ndarray) -> None:
+        self.keys.append(key)
+        self.lengths.append(len(ids))
+        self.n_tokens += len(ids)
+        self.payload.write(ids.astype(f"<u{self.width}").tobytes())
+
+    def close(self) -> dict:
+        """Finish both files and return the manifest's columns about them."""
+        self.payload.close()
+        has_key = np.array([key is not None for key in self.keys], bool)
+        values = np.array([key or 0 for key in self.keys], np.int64)
+        distinct, first = np.unique(values[has_key], return_index=True)
+        index = KeyIndex.build(distinct)
+        levels = {f"level{k}": np.packbits(level) for k, level in enumerate(index.levels)}
+        keyless = int((~has_key).sum())
+        buffer = io.BytesIO()
+        np.savez(
+            buffer, width=np.array(self.width), keys=values, has_key=has_key, starts=np.cumsum([0, *self.lengths]), first=first + keyless,
+            fingerprints=index.fingerprints, positions=index.positions, sizes=np.array([len(x) for x in index.levels], np.int64), **levels,
+        )
+        with self.store.open_output_stream(f"{self.path}.index") as stream:
+            stream.write(buffer.getvalue())
+        ends = (int(distinct[0]), int(distinct[-1])) if len(distinct) else (None, None)
+        return {"file": self.file, "first_key": ends[0], "last_key": ends[1], "n_docs": len(self.keys), "n_keyless": keyless, "n_tokens": self.n_tokens}
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, keeps_space: bool = True) -> DataFrame:
@@ -139,32 +171,28 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     A null text counts as empty. Shards follow each other in ascending ``doc_id`` order with
     null ids first. Rows that repeat a ``doc_id`` are all kept; many of them are split over
-    shards, since a random number orders them. ``folder`` must be new and within reach of
-    every worker, as must the path ``tokenizer``.
+    shards, since a random number orders them. A shard ends with the document that brings it to
+    ``SHARD_IDS`` ids. ``folder`` must be new and within reach of every worker, as must the path ``tokenizer``.
     """
     def write(batches):
-        vocabulary, end = encoder(tokenizer, keeps_space), struct.pack("<I", end_id)
+        vocabulary, task = encoder(tokenizer, keeps_space), TaskContext.get()
         width = 2 if max(end_id + 1, vocabulary.tokenizer.get_vocab_size()) <= 1 << 16 else 4
-        task, keys, lengths = TaskContext.get(), [], []
-        file = f"{folder}/shard-{task.partitionId():06d}-{task.taskAttemptId()}"
-        store, path = open_store(file)
-        payload = None
+        types = {"task": pa.int32(), "part": pa.int32(), "file": pa.string()}
+        shard, part = None, 0
+
+        def row():
+            found = {"task": task.partitionId(), "part": part, **shard.close()}
+            return pa.RecordBatch.from_arrays([pa.array([value], types.get(name, pa.int64())) for name, value in found.items()], names=list(found))
+
         for batch in batches:
-            payload = payload or store.open_output_stream(f"{path}.ids")
-            keys += batch["doc_id"].to_pylist()
-            for text in batch["text"]:
-                ids = np.frombuffer(vocabulary.encode(text.as_py()) + end, "<u4")
-                lengths.append(len(ids))
-                payload.write(ids.astype(f"<u{width}").tobytes())
-        if payload:
-            payload.close()
-            with store.open_output_stream(f"{path}.index") as stream:
-                _save_index(stream, keys, lengths, width)
-            known = [key for key in keys if key is not None]
-            row = [task.partitionId(), file, min(known, default=None), max(known, default=None), len(keys), sum(lengths)]
-            types = [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            names = [name.split()[0] for name in MANIFEST_COLUMNS.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names=names)
+            for key, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode_all(batch["text"]), strict=True):
+                shard = shard or ShardWriter(f"{folder}/shard-{task.partitionId():06d}-{part:04d}-{task.taskAttemptId()}", width)
+                shard.add(key, np.append(ids, end_id))
+                if shard.n_tokens >= SHARD_IDS:
+                    yield row()
+                    shard, part = None, part + 1
+        if shard:
+            yield row()
 
     spark = docs.sparkSession
     store, path = open_store(folder)
@@ -177,49 +205,69 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard, with ``start``: the ids in all shards before it."""
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.schema(MANIFEST_COLUMNS).parquet(f"{folder}/manifest")
     return manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the files: ``doc_id``, ``start`` (ids of all documents before it) and its ``ids``."""
+def _read_shards(rows: DataFrame, wanted) -> DataFrame:
+    """The documents that ``wanted`` picks from the shard of each row of ``rows``, by ``file`` and the shard's ``start``."""
     def read(batches):
         for batch in batches:
-            for shard in batch.to_pylist():
+            for row in batch.to_pylist():
                 rows, size = [], 0
-                for key, start, ids in TokenShard(shard["file"]).documents():
-                    rows.append((key, shard["start"] + start, ids))
+                for key, start, ids in wanted(TokenShard(row["file"]), row):
+                    rows.append((key, row["start"] + start, ids))
                     size += len(ids) // 4
                     if size > BATCH_IDS:
                         yield _document_batch(rows)
                         rows, size = [], 0
                 yield _document_batch(rows)
 
+    return rows.mapInArrow(read, FOUND)
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document of the files: ``doc_id``, ``start`` (ids of all documents before it) and its ``ids``."""
     manifest = read_manifest(spark, folder)
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, ids binary")
+    return _read_shards(manifest.repartition(max(1, manifest.count())), lambda shard, _: shard.documents())
 
 
 def find_documents(keys: DataFrame, folder: str) -> DataFrame:
-    """The ``ids`` of each ``doc_id`` in ``keys``, through the shards' hash indexes; absent keys give no row.
+    """The documents of each ``doc_id`` in ``keys``, through the shards' hash indexes; absent keys give no row.
 
-    Keys meet shards by the manifest's key ranges, one small row per shard. A key that fills
-    several shards is looked up in each.
+    A null in ``keys`` stands for the documents without a key. A key is sent to the shard whose range of
+    keys holds it, or to several where one key fills them. The ranges take one small row per
+    shard, and every task reads them from the manifest.
     """
-    def find(batches):
-        shard, file = None, None
+    def route(batches):
+        saved = list(stored_batches(f"{folder}/manifest"))
+        if not saved:
+            return
+        shards = pa.Table.from_batches(saved).sort_by([("task", "ascending"), ("part", "ascending")])
+        ends = np.cumsum(shards["n_tokens"].to_numpy())
+        shards = shards.append_column("start", pa.array(ends - shards["n_tokens"].to_numpy()))
+        keyed = shards.filter(pc.is_valid(shards["first_key"]))
+        first, last = keyed["first_key"].to_numpy(), keyed["last_key"].to_numpy()
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                if row["file"] != file:
-                    file, shard = row["file"], TokenShard(row["file"])
-                rows += [(row["doc_id"], 0, ids) for ids in shard.documents_of(row["doc_id"])]
-            yield _document_batch(rows).select(["doc_id", "ids"])
-
-    shards = read_manifest(keys.sparkSession, folder).select("file", "first_key", "last_key")
-    wanted = keys.select(F.col("doc_id").cast("long")).distinct()
-    routed = wanted.join(shards, F.col("doc_id").between(F.col("first_key"), F.col("last_key"))).select("doc_id", "file")
-    return routed.repartition("file").sortWithinPartitions("file").mapInArrow(find, "doc_id long, ids binary")
+            keys = batch["doc_id"].drop_null().to_numpy()
+            begin, end = np.searchsorted(last, keys), np.searchsorted(first, keys, side="right")
+            hits = np.maximum(end - begin, 0)
+            shard = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits - begin, hits)
+            routed = keyed.select(["file", "start"]).take(shard).append_column("doc_id", pa.array(np.repeat(keys, hits), pa.int64()))
+            if batch["doc_id"].null_count:
+                keyless = shards.filter(pc.greater(shards["n_keyless"], 0)).select(["file", "start"])
+                routed = pa.concat_tables([routed, keyless.append_column("doc_id", pa.nulls(len(keyless), pa.int64()))])
+            yield from routed.combine_chunks().to_batches()
+
+    def wanted(shard, row):
+        if row["keyless"]:
+            yield from shard.documents_without_key()
+        yield from shard.documents_of(np.array(row["keys"], np.int64))
+
+    routed = keys.select(F.col("doc_id").cast("long")).distinct().mapInArrow(route, "file string, start long, doc_id long")
+    per_shard = routed.groupBy("file", "start").agg(F.collect_list("doc_id").alias("keys"), F.max(F.col("doc_id").isNull()).alias("keyless"))
+    return _read_shards(per_shard, wanted)
 
 
 def _document_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -228,9 +276,12 @@ def _document_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each document's ids lie in the written token files, with a checksum, to verify a finished export."""
+    """Where each document's ids lie in the written token files, with a checksum, to verify a finished export.
+
+    Every document is looked up by its ``doc_id`` through the files' own indexes.
+    """
     folder = new_folder(spark, "token-files")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=2)
     ids = F.col("ids")
-    return read_token_files(spark, folder).select("doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"))
+    return find_documents(docs, folder).select("doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"))

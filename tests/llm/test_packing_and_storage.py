@@ -71,7 +71,9 @@ def test_packed_pieces_cover_every_document(spark):
     assert packing.packed_pieces(docs.limit(0)).count() == 0
 
 
-def test_token_files_round_trip_and_lookup(spark):
+@pytest.mark.parametrize("shard_ids", [1, 250_000_000])
+def test_token_files_round_trip_and_lookup(spark, shard_ids, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_IDS", shard_ids)
     docs, rows = _docs(spark)
     folder = new_folder(spark, "tokens")
     token_files.write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
@@ -81,6 +83,15 @@ def test_token_files_round_trip_and_lookup(spark):
     assert all(b.start == a.start + len(a.ids) // 4 for a, b in zip(found, found[1:]))
     keys = spark.createDataFrame([(1,), (3,), (99,)], "doc_id long")
     assert sorted(r.doc_id for r in token_files.find_documents(keys, folder).collect()) == [1, 1, 1, 3, 3]
+    by_key = token_files.find_documents(docs.select("doc_id"), folder).collect()
+    assert sorted(by_key, key=lambda r: r.start) == found
+
+
+def test_token_files_of_an_empty_table(spark):
+    docs, folder = _docs(spark)[0], new_folder(spark, "tokens")
+    token_files.write_token_files(docs.limit(0), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    assert token_files.read_token_files(spark, folder).count() == 0
+    assert token_files.find_documents(docs, folder).count() == 0
 
 
 def test_key_index_is_minimal_and_perfect():
