@@ -1,6 +1,6 @@
 """Packs tokenized documents into training sequences of one length.
 
-Documents are dealt at random into groups of about ``group_size``. Within a group, texts are
+Documents are dealt at random into groups of about ``group_size``, or fewer if they are long. Within a group, texts are
 tokenized, cut into pieces no longer than a sequence, and placed longest first into the
 first sequence with room (first-fit decreasing). A tournament tree over the sequences' free
 room finds that sequence in logarithmic time. Groups are independent, so the work spreads
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.encoding import encoder, tokenizer_file
 
+GROUP_BYTES = 32_000_000
 PIECE_COLUMNS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -75,7 +76,8 @@ def pack_documents(
     group depends on its place there.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    groups = max(1, -(-rows.count() // group_size))
+    size = rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = max(1, -(-size["rows"] // group_size), -(-size["bytes"] // GROUP_BYTES))
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer, keeps_space).encode_all, struct.pack("<I", end_id)

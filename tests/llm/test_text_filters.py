@@ -102,6 +102,50 @@ def test_benchmark_overlap(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {1, 3, 4}
 
 
+def test_benchmark_overlap_equals_brute_force(spark):
+    rng, window, near = random.Random(8), 6, 2
+    words = lambda n: [f"w{int(rng.paretovariate(0.7))}" for _ in range(n)]
+    items = [words(rng.choice([1, 4, 6, 12, 25])) for _ in range(40)]
+
+    def edited(passage):
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            at = rng.randrange(len(passage) + 1)
+            passage = passage[:at] + rng.choice([["added"], [], ["other"]]) + passage[at + rng.randint(0, 1) :]
+        return passage
+
+    texts = [words(rng.randint(0, 30)) + edited(rng.choice(items)) + words(rng.randint(0, 30)) for _ in range(150)] + [[], words(3000)]
+    counts = Counter(word for text in texts for word in text)
+    expected = []
+    for text in texts:
+        hit, whole, roughly = set(), set(), set()
+        for number, item in enumerate(items):
+            width = min(window, len(item))
+            for k in range(len(item) - width + 1):
+                part = item[k : k + width]
+                rarest = sorted(range(width), key=lambda j: (counts[part[j]], j))[:2]
+                for start in range(-width, len(text) + 1):
+                    at = lambda j: text[j] if 0 <= j < len(text) else None
+                    equal = [at(start + j) == part[j] for j in range(width)]
+                    close = [any(at(start + j + off) == part[j] for off in range(-near, near + 1)) for j in range(width)]
+                    if all(equal):
+                        hit.update(range(start, start + width))
+                        whole.add(f"i{number}")
+                    elif equal[rarest[0]] and all(close[j] for j in rarest) and sum(close) >= width - near:
+                        roughly.add(f"i{number}")
+        expected.append((len(text), len(hit), sorted(whole), sorted(roughly - whole)))
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(f"i{k}", " ".join(item)) for k, item in enumerate(items)], "item_id string, text string")
+    found = decontamination.document_overlap(docs, benchmark, window, near).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r.item_ids, r.near_ids) for r in found] == expected
+    assert sum(bool(near_ids) for *_, near_ids in expected) > 10
+    kept = decontamination.drop_contaminated(docs.withColumn("text_key", docs.doc_id), benchmark, window)
+    assert sorted(r.doc_id for r in kept.collect()) == [k for k, row in enumerate(expected) if not row[1]]
+    for empty in (docs.limit(0), benchmark.limit(0)):
+        left = docs if empty.columns != docs.columns else empty
+        found = decontamination.document_overlap(left, benchmark if left is empty else empty, window, near)
+        assert found.where("n_hit > 0").count() == 0 and found.count() == left.count()
+
+
 @pytest.mark.parametrize(("syllables", "insult"), [("ка ло ми тер сун бел ор не", "дурак"), ("κα λο μι τερ σουν βελ ορ νε", "βλακας")])
 def test_toxicity_reads_other_alphabets(syllables, insult):
     rng = random.Random(3)
