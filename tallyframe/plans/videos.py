@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import decimal_or_null, is_decimal, nonempty_tokens
+from tallyframe.functions.text import decimal_or_null, is_decimal, java_fields, nonempty_tokens
 from tallyframe.operators.aggregates import group_mean
+from tallyframe.operators.graph import link_rank
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.validation import require
 from tallyframe.plans import duckdb_sql as _d
@@ -62,6 +63,20 @@ def best_categories(lines: DataFrame, k: int = TOP_CATEGORIES_K) -> DataFrame:
     return top_k(means, k, [F.col("average").desc(), F.col("category").asc()], rank="rank")
 
 
+def related_videos(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All videos named in listing lines (``node``), and their distinct links (``source, target``).
+
+    Fields keep their places here: the first is the video, those from the seventh to the third-last
+    the videos it links to. Lines without a video count for nothing.
+    """
+    fields = java_fields("line", "|")
+    targets = F.when(F.size(fields) >= 9, F.array_remove(F.slice(fields, 7, F.size(fields) - 8), "")).otherwise(F.array().cast("array<string>"))
+    named = lines.select(F.get(fields, 0).alias("source"), targets.alias("targets")).where("source <> ''")
+    links = named.select("source", F.explode("targets").alias("target")).distinct()
+    nodes = named.select(F.explode(F.array_union(F.array("source"), "targets")).alias("node")).distinct()
+    return nodes, links
+
+
 def strict_best_categories(lines: DataFrame, k: int = TOP_CATEGORIES_K) -> DataFrame:
     """``category, average`` of the k best categories; any unreadable line fails the job."""
     pieces = _pieces()
@@ -107,6 +122,12 @@ def top_video_categories(spark: SparkSession, root: str) -> DataFrame:
     return best_categories(_lines(spark, root))
 
 
+def video_link_rank(spark: SparkSession, root: str) -> DataFrame:
+    """``video, links_in, score``: how important each video is by the related videos that point to it."""
+    ranked = link_rank(*related_videos(_lines(spark, root)))
+    return ranked.withColumnRenamed("node", "video")
+
+
 def top_video_categories_job(spark: SparkSession, root: str) -> DataFrame:
     """The five best categories in ascending output order; any unreadable line fails the run."""
     return strict_best_categories(read_table(spark, root, "clean_video_lines"))
