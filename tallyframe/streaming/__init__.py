@@ -18,19 +18,25 @@ from tallyframe.streaming.counts import (
     streaming_movie_rating_means,
     streaming_weekday_trip_totals,
     streaming_word_count,
+    table_source,
     trip_totals_stream,
     word_count_stream,
 )
+from tallyframe.streaming.monthly import STREAMING_MONTHLY_RATING_COUNTS_SQL, run_monthly_counts, streaming_monthly_rating_counts
 
 __all__ = [
+    "STREAMING_MONTHLY_RATING_COUNTS_SQL",
     "latest_values",
     "movie_rating_means_stream",
+    "run_monthly_counts",
     "run_stream",
     "snapshot_folder",
     "stream_folders",
+    "streaming_monthly_rating_counts",
     "streaming_movie_rating_means",
     "streaming_weekday_trip_totals",
     "streaming_word_count",
+    "table_source",
     "trip_totals_stream",
     "word_count_stream",
 ]

@@ -22,7 +22,7 @@ from tallyframe.session import checkpoint_root
 
 # Version of the streams' logic. State kept by one version cannot be resumed by code that
 # computes something else, so a change of meaning takes new checkpoint folders.
-LOGIC_VERSION = 2
+LOGIC_VERSION = 3
 # Files taken per micro-batch, so a large backlog is processed in bounded batches.
 DEFAULT_FILES_PER_BATCH = 1000
 # Every this many micro-batches the latest value per key is written as a snapshot, so the
@@ -85,6 +85,22 @@ def _publisher(published: str, keys: Sequence[str], snapshot_every: int) -> Call
     return publish
 
 
+def table_source(root: str, name: str) -> str:
+    """The source of a stream over one table, stored as a single file or as a folder of part files.
+
+    A pattern that only the table's own name fits: a stream takes a plain path for a folder.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    """A stream of the rows of Parquet files in ``source``, at most so many files in a micro-batch."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def run_stream(
     spark: SparkSession,
     source: str,
@@ -92,26 +108,17 @@ def run_stream(
     checkpoint: str,
     published: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
-    file_pattern: str | None = None,
     keys: Sequence[str] = (),
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
-    """Process every Parquet file now in folder ``source`` (resuming from ``checkpoint``) and stop.
+    """Process every Parquet file now in ``source`` (resuming from ``checkpoint``) and stop.
 
-    ``file_pattern`` restricts the files read, e.g. to one table of a folder of tables.
-    ``build`` turns the stream of source rows into a grouped aggregate; its updated
+    ``source`` is a folder, a pattern or a :func:`table_source`. ``build`` turns the stream of source rows into a grouped aggregate; its updated
     groups are published after each micro-batch. With the aggregate's ``keys`` given, a
     snapshot of the latest value per key is also written every ``snapshot_every`` batches.
     """
-    batch_reader = spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read
-    schema = batch_reader.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        build(reader.parquet(source))
+        build(read_stream(spark, source, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publisher(published, list(keys), snapshot_every))
@@ -161,21 +168,17 @@ def movie_rating_means_stream(ratings: DataFrame) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over ``text_lines`` kept up to date as files arrive; returns the current counts."""
-    source = root.rstrip("/")
-    checkpoint, published = stream_folders(spark, "word_count", f"{source}/text_lines.parquet")
-    run_stream(
-        spark, source, word_count_stream, checkpoint, published, file_pattern="text_lines.parquet", keys=["word"]
-    )
+    source = table_source(root, "text_lines")
+    checkpoint, published = stream_folders(spark, "word_count", source)
+    run_stream(spark, source, word_count_stream, checkpoint, published, keys=["word"])
     return latest_values(spark, published, ["word"], ["n"], "word string, n bigint")
 
 
 def streaming_weekday_trip_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lenient weekday trip totals over ``trips`` kept up to date; late reports still count."""
-    source = root.rstrip("/")
-    checkpoint, published = stream_folders(spark, "weekday_trip_totals", f"{source}/trips.parquet")
-    run_stream(
-        spark, source, trip_totals_stream, checkpoint, published, file_pattern="trips.parquet", keys=["base", "weekday"]
-    )
+    source = table_source(root, "trips")
+    checkpoint, published = stream_folders(spark, "weekday_trip_totals", source)
+    run_stream(spark, source, trip_totals_stream, checkpoint, published, keys=["base", "weekday"])
     return latest_values(
         spark, published, ["base", "weekday"], ["trips", "vehicles"],
         "base string, weekday string, trips bigint, vehicles bigint",
@@ -184,10 +187,8 @@ def streaming_weekday_trip_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_movie_rating_means(spark: SparkSession, root: str) -> DataFrame:
     """Running rating count and mean per film id over ``ratings``."""
-    source = root.rstrip("/")
-    checkpoint, published = stream_folders(spark, "movie_rating_means", f"{source}/ratings.parquet")
-    run_stream(
-        spark, source, movie_rating_means_stream, checkpoint, published, file_pattern="ratings.parquet", keys=["movie_id"]
-    )
+    source = table_source(root, "ratings")
+    checkpoint, published = stream_folders(spark, "movie_rating_means", source)
+    run_stream(spark, source, movie_rating_means_stream, checkpoint, published, keys=["movie_id"])
     state = latest_values(spark, published, ["movie_id"], ["n", "total"], "movie_id bigint, n bigint, total double")
     return state.select("movie_id", "n", (F.col("total") / F.col("n")).alias("average"))
