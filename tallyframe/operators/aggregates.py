@@ -36,3 +36,20 @@ def repeated_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one (NULLs equal)."""
     return df.distinct()
+
+
+def bag_difference(before: DataFrame, after: DataFrame, columns: Sequence[str], change: str = "change") -> DataFrame:
+    """``columns..., change``: how many copies of each row ``after`` has more than ``before``, if not equally many.
+
+    Copies are summed per task before the shuffle, so rows repeated very often cost no more than others.
+    Nulls are equal to each other.
+    """
+    signed = before.select(*columns, F.lit(-1).alias("_copies")).unionByName(after.select(*columns, F.lit(1).alias("_copies")))
+    return signed.groupBy(*columns).agg(F.sum("_copies").alias(change)).where(F.col(change) != 0)
+
+
+def apply_bag_difference(before: DataFrame, difference: DataFrame, columns: Sequence[str], change: str = "change") -> DataFrame:
+    """The rows of ``before`` with the copies of a :func:`bag_difference` added and removed; their order is lost."""
+    copies = before.select(*columns, F.lit(1).alias("_copies")).unionByName(difference.select(*columns, F.col(change).alias("_copies")))
+    totals = copies.groupBy(*columns).agg(F.sum("_copies").cast("int").alias("_copies")).where("_copies > 0")
+    return totals.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")

@@ -30,18 +30,25 @@ def approx_distinct(col: Column | str, lg_k: int = 12) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def approx_group_distinct(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 12) -> DataFrame:
-    """``keys..., distinct, n``: HyperLogLog estimates of distinct ``value`` and exact row counts.
+def distinct_sketches(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 12) -> DataFrame:
+    """``keys..., sketch, n``: a mergeable summary of the distinct ``value`` per group, and exact row counts.
 
     Sketches are merged in two levels, so a key holding most rows still merges at most
     ``MERGE_BUCKETS`` sketches in its final task.
     """
     buckets = df.select(*keys, F.col(value).alias("_v"), _merge_bucket().alias("_bucket"))
-    partial = buckets.groupBy(*keys, "_bucket").agg(
-        F.hll_sketch_agg("_v", lg_k).alias("_sketch"), F.count(F.lit(1)).alias("_n")
-    )
-    merged = partial.groupBy(*keys).agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_n").alias("n"))
-    return merged.select(*keys, F.hll_sketch_estimate("_sketch").alias("distinct"), "n")
+    partial = buckets.groupBy(*keys, "_bucket").agg(F.hll_sketch_agg("_v", lg_k).alias("sketch"), F.count(F.lit(1)).alias("n"))
+    return merged_sketches(partial, keys)
+
+
+def merged_sketches(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., sketch, n`` of summaries that cover separate rows, brought together by ``keys``."""
+    return summaries.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("n").alias("n"))
+
+
+def approx_group_distinct(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 12) -> DataFrame:
+    """``keys..., distinct, n``: HyperLogLog estimates of distinct ``value`` and exact row counts."""
+    return distinct_sketches(df, keys, value, lg_k).select(*keys, F.hll_sketch_estimate("sketch").alias("distinct"), "n")
 
 
 def approx_median(col: Column | str, accuracy: int = 1000) -> Column:

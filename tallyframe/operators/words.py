@@ -1,13 +1,15 @@
-"""Words of text lines: split at every single space, counted exactly."""
+"""Words of text lines, split at every single space and counted exactly, and the key words of documents."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import java_fields
+from tallyframe.operators.ranking import top_k_per_group
+from tallyframe.operators.relational import join_dimension
 
 
 def explode_words(df: DataFrame, line: str = "line", keep: Sequence[str] = (), pos: str | None = None) -> DataFrame:
@@ -32,3 +34,28 @@ def word_count(df: DataFrame, line: str = "line", by: Sequence[str] = ()) -> Dat
     """
     words = explode_words(df, line, keep=by)
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def letter_words(text: Column | str) -> Column:
+    """The longest runs of letters, combining marks and decimal digits of any alphabet, in lower case."""
+    c = F.col(text) if isinstance(text, str) else text
+    pieces = lambda c: F.array_remove(F.split(c, r"[^\p{L}\p{M}\p{Nd}]+"), "")
+    # Beyond ASCII a letter's lower case can depend on the letters around it, so words are lowered one by one.
+    ascii_only = F.octet_length(c) == F.char_length(c)
+    return F.when(ascii_only, pieces(F.lower(c))).otherwise(F.transform(pieces(c), F.lower))
+
+
+def key_words(docs: DataFrame, doc: str, text: str, k: int = 10) -> DataFrame:
+    """``doc, rank, word, n, score``: the ``k`` words of each document that are frequent in it and rare in the others.
+
+    The score is ``n * ln(documents / documents with the word)`` in six decimals; ties go to the smaller word.
+    Words of all documents and documents without text are left out. A word's documents are
+    counted from one row per word and task, and each task ranks only ``k`` words of a document.
+    """
+    words = docs.where(F.col(text).isNotNull()).select(doc, letter_words(text).alias("words"))
+    total = words.count()
+    spread = words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("held_by"))
+    rare = spread.where(F.col("held_by") < total).select("word", F.ln(F.lit(float(total)) / F.col("held_by")).alias("rarity"))
+    counts = words.select(doc, F.explode("words").alias("word")).groupBy(doc, "word").agg(F.count(F.lit(1)).alias("n"))
+    scored = join_dimension(counts, rare, "word").select(doc, "word", "n", F.round(F.col("n") * F.col("rarity"), 6).alias("score"))
+    return top_k_per_group(scored, doc, k, [F.col("score").desc(), F.col("word").asc()])

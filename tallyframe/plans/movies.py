@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import utc_day, weekday_label
 from tallyframe.operators.arrival import ahead_rows, late_rows, lateness_bands
 from tallyframe.operators.aggregates import nonzero_totals, repeated_rows
+from tallyframe.operators.history import with_earlier_mean
 from tallyframe.operators.ranking import clustered, top_k, top_k_per_group
 from tallyframe.operators.relational import join_dimension
 from tallyframe.operators.sketches import approx_group_distinct, approx_group_medians
@@ -335,6 +336,13 @@ def top_fantasy_movies_job(spark: SparkSession, root: str) -> DataFrame:
     return best.orderBy(F.col("average").asc(), F.col("movie_id").asc())
 
 
+def ratings_with_earlier_means(spark: SparkSession, root: str) -> DataFrame:
+    """Each rating beside the count and mean of the earlier ratings of its film and of its rater, without hindsight."""
+    ratings = _ratings(spark, root).select("user_id", "movie_id", "rating", "rated_at")
+    of_film = with_earlier_mean(ratings, "movie_id", "rated_at", "rating", "movie_n", "movie_mean")
+    return with_earlier_mean(of_film, "user_id", "rated_at", "rating", "user_n", "user_mean")
+
+
 def genre_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Rating count and mean per genre and month, to follow how taste shifts over time."""
     return genre_months(_movies(spark, root), _ratings(spark, root))
@@ -499,3 +507,12 @@ years AS (
 SELECT year, count(*)::BIGINT AS films, sum(n)::BIGINT AS ratings, sum(total) / sum(n) AS average
 FROM totals JOIN years USING (movie_id) GROUP BY year
 """
+
+RATINGS_WITH_EARLIER_MEANS_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+  count(rating) OVER film AS movie_n, avg(rating) OVER film AS movie_mean,
+  count(rating) OVER rater AS user_n, avg(rating) OVER rater AS user_mean
+FROM ratings WINDOW
+  film AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+  rater AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.sketches import approx_heavy_hitters
 from tallyframe.operators.words import explode_words as explode_line_words
-from tallyframe.operators.words import word_count
+from tallyframe.operators.words import key_words, word_count
 from tallyframe.plans import duckdb_sql as _d
 from tallyframe.sources.tables import read_table
 
@@ -66,6 +66,11 @@ def explode_words(spark: SparkSession, root: str) -> DataFrame:
 
 _WORDS = f"words AS (SELECT doc, unnest({_d.words('line')}) AS word FROM text_lines)"
 
+def document_key_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most characteristic words of every document of ``documents``."""
+    return key_words(read_table(spark, root, "documents"), "doc_id", "text")
+
+
 WORD_COUNT_JOB_SQL = f"WITH {_WORDS} SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word"
 
 TOP_WORDS_SQL = f"""

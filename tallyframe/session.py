@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-checkpoints-"))
         return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """The path of a fresh folder below the shared checkpoint folder, for the outputs of one run."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
