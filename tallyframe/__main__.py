@@ -1,6 +1,6 @@
 """Run a whole job from the command line.
 
-    python -m tallyframe <job> <input> <output> [--k N] [--rejects FOLDER] [--master URL]
+    python -m tallyframe <job> <input> <output> [--k N] [--rejects FOLDER] [--categories PATH] [--master URL]
 
 ``<input>`` is a folder of Parquet tables for table jobs and a folder of landed text files
 for ``*_from_files`` jobs. Under ``spark-submit`` the submitted session is used; otherwise
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--k", type=int, help="number of ranked rows, for ranking jobs")
     parser.add_argument("--rejects", help="folder for set-aside rows, for the validated trip job")
+    parser.add_argument("--categories", help="category files, for the join job over files")
     parser.add_argument("--master", help="Spark master when no session is running, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -48,10 +49,11 @@ def main(argv: list[str] | None = None) -> None:
         if "k" not in params:
             parser.error(f"{args.job} takes no --k")
         extra["k"] = args.k
-    if "rejects" in params:
-        if not args.rejects:
-            parser.error(f"{args.job} needs --rejects")
-        extra["rejects"] = args.rejects
+    for name in ("rejects", "categories"):
+        if name in params:
+            if not getattr(args, name):
+                parser.error(f"{args.job} needs --{name}")
+            extra[name] = getattr(args, name)
     run(spark, args.input, args.output, **extra)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.render import render_line, render_tuple
 from tallyframe.operators.words import word_count
-from tallyframe.plans import employees, landed, matrices, movies, products, trips, videos
+from tallyframe.plans import employees, ingest, landed, matrices, movies, named_files, products, trips, videos
 from tallyframe.sources.sinks import save_text, write_outputs
+from tallyframe.session import checkpoint_root
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import read_lines
 
@@ -168,3 +169,44 @@ def run_top_fantasy_movies_from_files(spark: SparkSession, source: str, output:
     """``title<TAB>average`` of the k best Fantasy films of '::' files, ascending, one file."""
     best = landed.top_fantasy_from_lines(read_lines(spark, source), k)
     save_text(best, render_line("title", "average"), output, replace=True, single_file=True, complete_first=True)
+
+
+# --- jobs over files of any name: ``source`` is a file, a folder or a pattern ----------------
+
+
+def run_genre_count_untrimmed_from_files(spark: SparkSession, source: str, output: str) -> None:
+    """``genre n`` lines of untrimmed genres of the '::' film files in ``source``; refuses existing output."""
+    counts = named_files.untrimmed_genres(read_lines(spark, source))
+    save_text(counts, render_line("genre", "n", sep=" "), output, replace=False, complete_first=True)
+
+
+def run_weekday_trip_totals_lenient_from_files(spark: SparkSession, source: str, output: str) -> None:
+    """``(base,DAY,trips,vehicles)`` lines of the comma files in ``source``; refuses existing output."""
+    totals = named_files.lenient_trip_totals(read_lines(spark, source))
+    save_text(totals, render_tuple("base", "weekday", "trips", "vehicles"), output, replace=False, complete_first=True)
+
+
+def run_top_video_categories_from_files(spark: SparkSession, source: str, output: str, k: int = videos.TOP_CATEGORIES_K) -> None:
+    """``category<TAB>average`` of the k best categories of the listing files in ``source``, ascending, one file."""
+    best = named_files.best_video_categories(read_lines(spark, source), k)
+    save_text(best, render_line("category", "average"), output, replace=True, single_file=True, complete_first=True)
+
+
+def run_product_category_merge_from_files(spark: SparkSession, source: str, output: str) -> None:
+    """``product_id<TAB>price description`` in order of code; files named like relation_a hold products, all others categories."""
+    merged = named_files.merged_products(read_lines(spark, source))
+    save_text(merged, _key_value("product_id", render_line("price", "description", sep=" ")), output, replace=True, complete_first=True)
+
+
+def run_product_category_joins_from_files(spark: SparkSession, source: str, prefix: str, categories: str) -> None:
+    """The four joins of the product files in ``source`` with the files in ``categories``, in sibling folders."""
+    checkpoint_root(spark)
+    # Computed as a whole first, so a bad line leaves no output behind.
+    tagged = named_files.joined_products(read_lines(spark, source), read_lines(spark, categories)).checkpoint()
+    parts = {suffix: tagged.filter(F.col("join_type") == kind) for kind, suffix in JOIN_SUFFIXES.items()}
+    write_outputs(parts, render_tuple("code", "product_id", "price", "description"), prefix, replace=False)
+
+
+def run_landed_folder_ingest(spark: SparkSession, source: str, output: str) -> None:
+    """Typed tables, rejected lines and an account per file (``report``) of the landed folder ``source``; ``output`` must be new."""
+    ingest.ingest_folder(spark, source, output).write.parquet(f"{output}/report")

@@ -228,7 +228,7 @@ def parse_matrices(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 # --- file-based jobs: every line must parse, or the job fails ------------------------------
 
 
-def _checked(ok: Column, what: str, **cols: Column) -> list[Column]:
+def checked(ok: Column, what: str, **cols: Column) -> list[Column]:
     """Columns that each fail the job on a line where ``ok`` is false.
 
     Wrapping every output column means any later filter, join or aggregate that reads
@@ -241,7 +241,7 @@ def _checked(ok: Column, what: str, **cols: Column) -> list[Column]:
 def genre_counts_from_lines(lines: DataFrame) -> DataFrame:
     """``genre, n`` over movies.dat lines in genre order; a line without a genres field fails."""
     f = _colon_fields()
-    (genres,) = _checked(F.size(f) >= 3, "film", genres=F.get(f, 2))
+    (genres,) = checked(F.size(f) >= 3, "film", genres=F.get(f, 2))
     tags = lines_of_files(lines, "movies.dat").select(F.explode(stripped_tokens(genres, "|")).alias("genre"))
     return tags.groupBy("genre").agg(F.count(F.lit(1)).alias("n")).orderBy("genre")
 
@@ -253,7 +253,7 @@ def weekday_totals_from_lines(lines: DataFrame) -> DataFrame:
     trips = integer_or_null(F.get(p, 3), "int")
     day = strict_date(F.get(p, 1))
     ok = (F.size(p) >= 4) & vehicles.isNotNull() & trips.isNotNull() & day.isNotNull()
-    cols = _checked(ok, "trip", base=F.get(p, 0), day=day, trips=trips, vehicles=vehicles)
+    cols = checked(ok, "trip", base=F.get(p, 0), day=day, trips=trips, vehicles=vehicles)
     rows = lines_of_files(lines, "trips.csv").select(*cols)
     rows = rows.select("base", weekday_label("day").alias("weekday"), "trips", "vehicles")
     totals = measure_totals(rows, ["base", "weekday"], ["trips", "vehicles"])
@@ -268,7 +268,7 @@ def lookup_from_lines(lines: DataFrame) -> DataFrame:
     product_id = integer_or_null(F.get(p, 0), "bigint")
     price = integer_or_null(F.get(p, 1), "int")
     products = product_lines.select(
-        *_checked(
+        *checked(
             (F.size(p) >= 3) & product_id.isNotNull() & price.isNotNull(),
             "product",
             product_id=product_id,
@@ -277,7 +277,7 @@ def lookup_from_lines(lines: DataFrame) -> DataFrame:
         )
     )
     categories = category_lines.select(
-        *_checked(F.size(p) >= 2, "category", code=F.get(p, 0), description=F.get(p, 1))
+        *checked(F.size(p) >= 2, "category", code=F.get(p, 0), description=F.get(p, 1))
     )
     return lookup(products, categories, "code", "description", "").select("product_id", "price", "description")
 
@@ -287,7 +287,7 @@ def top_paid_from_lines(lines: DataFrame, k: int = TOP_PAID_K) -> DataFrame:
     p = nonempty_tokens(_v(), "|")
     emp_id = integer_or_null(F.get(p, 0), "bigint")
     salary = integer_or_null(F.get(p, 2), "int")
-    cols = _checked(
+    cols = checked(
         (F.size(p) >= 4) & emp_id.isNotNull() & salary.isNotNull(),
         "employee",
         emp_id=emp_id,
@@ -305,7 +305,7 @@ def product_from_lines(lines: DataFrame) -> DataFrame:
     f = java_fields(_v(), ",")
     parts = {c: integer_or_null(F.get(f, i), "int") for i, c in ((1, "row_idx"), (2, "col_idx"), (3, "value"))}
     ok = (F.size(f) >= 4) & parts["row_idx"].isNotNull() & parts["col_idx"].isNotNull() & parts["value"].isNotNull()
-    cells = matrix_inputs(lines).select(*_checked(ok, "matrix", matrix=F.get(f, 0), **parts))
+    cells = matrix_inputs(lines).select(*checked(ok, "matrix", matrix=F.get(f, 0), **parts))
     return sparse_product(matrix_cells(cells, "matrix_a"), matrix_cells(cells, "matrix_b"))
 
 
