@@ -134,7 +134,7 @@ def base_failed(found: Column) -> Column:
     return (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
 
 
-def is_kept(found: Column, most_repeated: float = 0.2, longest: int = 200, most_symbols: float = 0.1) -> Column:
+def is_kept(found: Column, most_repeated: float = 0.2, longest: int = 30, most_symbols: float = 0.1) -> Column:
     """The verdict on a text with measures ``found``.
 
     Rejected are texts that fail the base rules, repeat more than the share ``most_repeated`` of

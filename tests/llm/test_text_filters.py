@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import decontamination, licenses, near_duplicates, repetition, toxicity
 
@@ -30,6 +32,24 @@ def test_repetition_equals_brute_force(spark):
     assert [tuple(r) for r in repetition.keep_good_texts(docs).collect()] == [rows[0]]
 
 
+def test_one_long_repeat_rejects_a_long_text(spark):
+    words = lambda first, n: [f"w{k}" for k in range(first, first + n)]
+    text = lambda size: " ".join([*words(0, 400), *words(100, size), *words(1000, 400)])
+    docs = spark.createDataFrame([(size, text(size)) for size in (0, 30, 31, 60)], "doc_id long, text string")
+    found = repetition.add_repetition(docs).select("doc_id", repetition.base_failed(F.col("repetition")).alias("base"), repetition.is_kept(F.col("repetition")).alias("kept"))
+    # The base rule allows a fifth of repeated words, which even 60 of 860 words said twice stay under.
+    assert {r.doc_id: (r.base, r.kept) for r in found.collect()} == {0: (False, True), 30: (False, True), 31: (False, False), 60: (False, False)}
+
+
+def test_word_counts_symbols_and_repeated_lines(spark):
+    # Made-up text with wide characters, markup symbols, blank lines and separators inside words.
+    text = "Ein Wörtchen\n\n  \n#*$ ein\nEin Wörtchen\n \x1ca\x0bb|\n漢字 <x>\nEin Wörtchen"
+    found = repetition.add_repetition(spark.createDataFrame([(text,)], "text string")).first().repetition
+    words = [word for word in re.split("[ \t-\r]+", text) if word]
+    assert (found.n_words, found.word_chars) == (len(words), sum(map(len, words)))
+    assert (found.n_symbols, found.n_dup_lines) == (6, 2)
+
+
 def _sentences(rng, n, insult):
     syllables = ["ka", "lo", "mi", "ter", "sun", "bel", "or", "ne"]
     text = lambda: ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(30)]
@@ -165,6 +185,23 @@ def test_license_families(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(1, 2, "MIT"), (1, 3, "Apache-2.0"), (1, 4, "unknown")]
 
 
+def test_licences_in_other_words(spark):
+    # Made-up sentences; none of them is among the known notices.
+    families = {
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL",
+        "You may share this program under the terms of the GNU Affero General Public License.": "AGPL",
+        "Licensed under the GNU General Public License, version 2.": "GPL",
+        "This library is licensed under the GNU Lesser General Public License.": "LGPL",
+        "The files here are licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This code is released under the terms of the MIT License.": "MIT",
+        "The text is licensed under a Creative Commons Attribution-ShareAlike 4.0 License.": "CC-BY-SA",
+        "Licensed under the rules of the harbour council.": "unknown",
+    }
+    docs = spark.createDataFrame(list(enumerate(families)), "doc_id long, text string")
+    found = licenses.license_notices(docs, licenses.train_license_model(spark)).collect()
+    assert {r.paragraph: r.family for r in found} == families
+
+
 def test_every_statement_of_rights_gives_a_row(spark):
     # Made-up statements, one a line.
     families = {
