@@ -78,7 +78,11 @@ def candidate_places(postings: DataFrame, items: DataFrame, near: int = 0) -> Da
     """
     places = items.select("item", "words", F.explode(F.array_distinct(F.flatten("pairs"))).alias("place"))
     places = places.select("item", "place", F.get("words", F.col("place")).alias("term"))
-    shifted = postings.join(places, "term").select("text_key", "item", "place", F.explode("positions").alias("position"))
+    # Most texts hold one rare term of an item and no second; only the others are looked at more closely.
+    hits = postings.join(places, "term").groupBy("text_key", "item").agg(F.collect_list(F.struct("place", "positions")).alias("hits"))
+    both = lambda pair: F.forall(pair, lambda place: F.array_contains(F.col("hits")["place"], place))
+    hits = hits.join(items.select("item", "pairs"), "item").where(F.exists("pairs", both)).select("text_key", "item", F.inline("hits"))
+    shifted = hits.select("text_key", "item", "place", F.explode("positions").alias("position"))
     off = F.explode(F.array(*map(F.lit, range(-near, near + 1)))).alias("off") if near else F.lit(0).alias("off")
     shifted = shifted.select("text_key", "item", "place", (F.col("position") - F.col("place")).alias("start"), off)
     met = shifted.groupBy("text_key", "item", (F.col("start") + F.col("off")).alias("start")).agg(
