@@ -15,13 +15,15 @@ import regex
 
 # Python counts these four separators as white space, tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-# A text is cut only where such white space follows another character; no token of the two
-# kinds of vocabulary below crosses such a place.
+# A text is cut only where such white space follows another character, and between a letter
+# of ASCII and one of the marks below; no token of the two kinds of vocabulary crosses such a place.
 SPACES = " \t\n\r\f\v"
 SPACE = np.isin(np.arange(256), np.frombuffer(SPACES.encode(), np.uint8))
 BLOCK_BYTES = 8_000_000
 # Marks that always stand apart from the letters before them.
 SINGLE_MARKS = frozenset(".,;:!?")
+MARK = np.isin(np.arange(256), [ord(mark) for mark in SINGLE_MARKS])
+LETTER = np.array([chr(byte).isalpha() and byte < 128 for byte in range(256)])
 # The published split patterns of the two kinds: white space kept before a word, or dropped.
 PIECES_WITH_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES_ALONE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -96,7 +98,7 @@ class TextEncoder:
     The younger replaces the older when it is full, so frequent words stay.
     """
 
-    def __init__(self, path: str, keeps_space: bool, size: int = 400_000):
+    def __init__(self, path: str, keeps_space: bool, size: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -117,7 +119,8 @@ class TextEncoder:
     def _word(self, word: str) -> bytes:
         whole = word
         if self.normalizer:
-            word = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
+            # Below U+0130 letters are composed already, and each has one lower-case letter.
+            word = word.lower() if word.isascii() or max(word) < "\u0130" else self.normalizer.normalize_str(word)
         if not self.keeps_space:
             word = word.strip(SPACES)
         letters = word[1:] if word[:1] == " " else word
@@ -139,6 +142,7 @@ class TextEncoder:
         space = SPACE[data]
         begins = space.copy()
         begins[1:] &= ~space[:-1]
+        begins[1:] |= MARK[data[1:]] & LETTER[data[:-1]]
         begins[bounds[:-1][np.diff(bounds) > 0]] = True
         places = np.flatnonzero(begins).astype(np.int32)
         cuts = np.append(places, bounds[-1]).astype(np.int32)

@@ -41,7 +41,7 @@ def _ids(file, text, end):
 
 @pytest.mark.parametrize(("file", "keeps_space"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_encoder_equals_whole_text_encoding(file, keeps_space):
-    encoder, letters = TextEncoder(tokenizer_file(file), keeps_space), " \n\t'sStT1é́ß!. \x1c½<|>"
+    encoder, letters = TextEncoder(tokenizer_file(file), keeps_space), " \n\t'sStT1é́ß!. \x1c½<|>ÀÖµİΣ\x85"
     rng = random.Random(3)
     for text in [t or "" for t in TEXTS] + ["".join(rng.choices(letters, k=12)) for _ in range(2000)]:
         assert encoder.encode(text) + b"\0\0\0\0" == _ids(file, text, 0), repr(text)
