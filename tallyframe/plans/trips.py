@@ -12,7 +12,7 @@ one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import lenient_date, utc_day, weekday_label, with_strict_date
@@ -128,6 +128,22 @@ def weekday_trip_totals_validated(spark: SparkSession, root: str) -> DataFrame:
     return by_base_and_day(weekday_totals(strict_weekdays(_trips(spark, root))))
 
 
+def week_trend(trips: DataFrame) -> DataFrame:
+    """``base, trip_day, trips, week, week_before``: trips of the seven days up to each reported day, and of the seven before.
+
+    Reports are summed per base and day first, so even a base with half of all reports is one row a day.
+    """
+    days = strict_weekdays(trips).groupBy("base", "trip_day").agg(F.sum("trips").alias("trips"))
+    by_day = Window.partitionBy("base").orderBy(F.unix_date("trip_day"))
+    of_days = lambda first, last: F.sum("trips").over(by_day.rangeBetween(first, last))
+    return days.select("base", "trip_day", "trips", of_days(-6, 0).alias("week"), of_days(-13, -7).alias("week_before"))
+
+
+def trip_week_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each base's last seven days against the seven before, for every day it reported, to see demand rise or fall."""
+    return week_trend(_trips(spark, root))
+
+
 def trip_report_delays(spark: SparkSession, root: str) -> DataFrame:
     """How late each base's reports arrive after their trip day, to spot late dispatch feeds."""
     return report_delays(_trips(spark, root))
@@ -172,6 +188,16 @@ SELECT {_d.java_trim('base')} AS base, trip_day, {_d.weekday('trip_day')} AS wee
 FROM strict WHERE trip_day IS NOT NULL
 """
 
+TRIP_WEEK_TREND_SQL = f"""
+WITH {_STRICT},
+days AS (SELECT {_d.java_trim('base')} AS base, trip_day, sum(trips)::BIGINT AS trips FROM strict WHERE trip_day IS NOT NULL GROUP BY ALL)
+SELECT a.base, a.trip_day, any_value(a.trips) AS trips,
+  sum(b.trips) FILTER (a.trip_day - b.trip_day BETWEEN 0 AND 6)::BIGINT AS week,
+  sum(b.trips) FILTER (a.trip_day - b.trip_day BETWEEN 7 AND 13)::BIGINT AS week_before
+FROM days a JOIN days b ON a.base = b.base AND a.trip_day - b.trip_day BETWEEN 0 AND 13
+GROUP BY a.base, a.trip_day
+"""
+
 TRIP_DATE_REJECTS_SQL = f"""
 WITH {_STRICT}
 SELECT base, trip_date, vehicles, trips, reported_at FROM strict WHERE trip_day IS NULL

@@ -31,6 +31,7 @@ CASES = {
     "genre_monthly_ratings": (movies.genre_monthly_ratings, movies.GENRE_MONTHLY_RATINGS_SQL),
     "trip_report_delays": (trips.trip_report_delays, trips.TRIP_REPORT_DELAYS_SQL),
     "genre_count_untrimmed_job": (movies.genre_count_untrimmed_job, movies.GENRE_COUNT_UNTRIMMED_JOB_SQL),
+    "trip_week_trend": (trips.trip_week_trend, trips.TRIP_WEEK_TREND_SQL),
     "trip_weekdays_strict": (trips.trip_weekdays_strict, trips.TRIP_WEEKDAYS_STRICT_SQL),
     "trip_date_rejects": (trips.trip_date_rejects, trips.TRIP_DATE_REJECTS_SQL),
     "trip_dates_lenient": (trips.trip_dates_lenient, trips.TRIP_DATES_LENIENT_SQL),
