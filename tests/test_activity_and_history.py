@@ -37,6 +37,37 @@ def test_sessions_of_a_busy_user_and_borders(spark):
     assert [tuple(r) for r in overlapping_sessions(found, "user").collect()] == [(1, 2, 2, 30 * 60 * 1_000_000)]
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_overlaps_are_summed_up_where_they_are_found(spark, monkeypatch, kind):
+    monkeypatch.setattr("tallyframe.operators.sessions.OVERLAPS_AT_ONCE", 50)
+    start, rng, rows = dt.datetime(2024, 1, 1), random.Random(5), []
+    for user in range(30):
+        at = rng.randrange(5)
+        for _ in range(12):
+            end = at + rng.choice([0, 0, 1, 4, 40])
+            rows.append((str(user) if kind == "string" else user, at, end))
+            at = end + rng.randrange(1, 9)
+    expected: dict = {}
+    for a, begin_a, end_a in rows:
+        for b, begin_b, end_b in rows:
+            if a < b and begin_a <= end_b and begin_b <= end_a:
+                n, shared = expected.get((a, b), (0, 0))
+                expected[a, b] = n + 1, shared + (min(end_a, end_b) - max(begin_a, begin_b)) * 1_000_000
+    second = dt.timedelta(seconds=1)
+    periods = spark.createDataFrame([(user, start + a * second, start + b * second) for user, a, b in rows], f"user {kind}, started_at timestamp_ntz, ended_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        together = overlapping_sessions(periods, "user")
+        found = together.collect()
+        plan = together._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(tuple(r) for r in found) == sorted((*pair, *sums) for pair, sums in expected.items())
+    # Pairs of users can far outnumber sessions, so only sessions may be shuffled.
+    assert "hashpartitioning(user_a" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_earlier_means_equal_sql(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
