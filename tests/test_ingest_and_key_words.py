@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -92,3 +93,22 @@ def test_key_words_equal_plain_counting(spark, data_dir):
     stored = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect() if r.text is not None}
     found = sorted(tuple(r) for r in document_key_words(spark, f"{data_dir}/sf0.001").collect())
     assert found == _counted(stored, 10)
+
+
+@pytest.mark.parametrize("common", [0, 30, 500_000])
+def test_few_words_are_shuffled_to_find_key_words(spark, monkeypatch, common):
+    monkeypatch.setattr("tallyframe.operators.words.COMMON_WORDS", common, raising=False)
+    rng = random.Random(7)
+    texts = {doc: " ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.choice([0, 3, 400]))) + " all" for doc in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = key_words(docs, "doc_id", "text", 5)
+    assert sorted(tuple(r) for r in found.collect()) == _counted(texts, 5)
+    # Words are counted where the texts are read, not shuffled by document and word.
+    assert "hashpartitioning(doc_id" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\(doc_id#\w+, word", plan)
+
+
+def test_texts_of_one_document_count_together(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a c"), (None, "d"), (None, "d e"), (2, "b")], "doc_id long, text string")
+    found = {(r.doc_id, r.word, r.n) for r in key_words(docs, "doc_id", "text").collect()}
+    assert found == {(1, "a", 2), (1, "b", 1), (1, "c", 1), (None, "d", 2), (None, "e", 1), (2, "b", 1)}
